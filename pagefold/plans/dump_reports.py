@@ -212,3 +212,205 @@ def first_titles_recent_views(
     )
     totals = _trailing_views(spark, root, as_of, days, project)
     return numbered.join(totals, "title").select("pos_no", "title", "views")
+
+
+# ------------------------------------------------------------ reference SQL
+# Each statement below states what the report above returns, in SQL that DuckDB
+# runs over the same tables (views named like the tables). It parses pages with
+# regular expressions instead of an XML parser, so it checks the Spark jobs by
+# a second, independent route. Dump titles and text carry only the five named
+# XML entities, which the SQL decodes.
+
+PAGE_OCCURRENCES_SQL = """
+occ_text AS (
+  SELECT file, pos, substr(tail, 1, strpos(tail, '</page>') + 6) AS page_text
+  FROM (SELECT file, pos, substr(page_xml, strpos(page_xml, '<page>')) AS tail
+        FROM dump_pages WHERE strpos(page_xml, '<page>') > 0) t
+  WHERE strpos(tail, '</page>') > 0
+),
+occ_parts AS (
+  SELECT file, pos, page_text,
+         split_part(page_text, '<revision', 1) AS head,
+         CASE WHEN strpos(page_text, '<revision') > 0
+              THEN substr(page_text, strpos(page_text, '<revision')) END AS rev
+  FROM occ_text
+),
+occ AS (
+  SELECT file, pos, page_text, head, rev,
+         CASE WHEN regexp_matches(head, '<id>[+-]?[0-9]+</id>')
+              THEN TRY_CAST(regexp_extract(head, '<id>([+-]?[0-9]+)</id>', 1) AS BIGINT) END AS id,
+         CASE WHEN strpos(head, '<title>') > 0
+              THEN replace(replace(replace(replace(replace(
+                     regexp_extract(head, '<title>([^<]*)</title>', 1),
+                     '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') END AS title,
+         CASE WHEN regexp_matches(head, '<ns>[+-]?[0-9]+</ns>')
+              THEN TRY_CAST(regexp_extract(head, '<ns>([+-]?[0-9]+)</ns>', 1) AS INTEGER) END AS ns,
+         CASE WHEN regexp_matches(rev, '<timestamp>') THEN regexp_extract(rev, '<timestamp>([^<]*)</timestamp>', 1) END AS rev_timestamp,
+         CASE WHEN regexp_matches(rev, '^<revision>\\s*<id>[+-]?[0-9]+</id>')
+              THEN TRY_CAST(regexp_extract(rev, '^<revision>\\s*<id>([+-]?[0-9]+)</id>', 1) AS BIGINT) END AS rev_id
+  FROM occ_parts
+),
+first_pages AS (
+  SELECT id, arg_min(title, file || chr(0) || lpad(CAST(pos AS VARCHAR), 20, '0')) AS title
+  FROM occ WHERE id IS NOT NULL GROUP BY id
+),
+titled_first_pages AS (
+  SELECT id, arg_min(title, file || chr(0) || lpad(CAST(pos AS VARCHAR), 20, '0')) AS title
+  FROM occ WHERE id IS NOT NULL AND title IS NOT NULL GROUP BY id
+),
+dump_titles AS (SELECT DISTINCT title FROM occ WHERE title IS NOT NULL)
+"""
+
+VIEW_FACTS_SQL = """
+view_facts AS (
+  SELECT DISTINCT project, title, day, access, agent, views FROM daily_views
+),
+clean_view_facts AS (
+  SELECT project,
+         replace(CASE WHEN strpos(title, '%') > 0 THEN coalesce(TRY(url_decode(title)), title) ELSE title END, '_', ' ') AS title,
+         day, access, agent, views
+  FROM view_facts
+)
+"""
+
+
+def with_ctes(*parts: str) -> str:
+    """``WITH`` clause joining named CTE blocks."""
+    return "WITH " + ",\n".join(p.strip() for p in parts)
+
+
+DUMP_PAGE_INDEX_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT id, title, rev_timestamp AS timestamp FROM occ
+"""
+
+DUMP_CORRUPT_PAGES_SQL = """
+SELECT file, pos,
+       CASE WHEN strpos(substr(page_xml, strpos(page_xml, '<page>')), '</page>') = 0 THEN 'truncated'
+            ELSE 'bad_id' END AS reason
+FROM dump_pages
+WHERE strpos(page_xml, '<page>') > 0
+  AND (strpos(substr(page_xml, strpos(page_xml, '<page>')), '</page>') = 0
+       OR NOT regexp_matches(split_part(substr(page_xml, strpos(page_xml, '<page>')), '<revision', 1),
+                             '<id>[+-]?[0-9]+</id>')
+       OR TRY_CAST(regexp_extract(split_part(substr(page_xml, strpos(page_xml, '<page>')), '<revision', 1),
+                                  '<id>([+-]?[0-9]+)</id>', 1) AS BIGINT) IS NULL)
+"""
+
+DUMP_FILE_INVENTORY_SQL = """
+SELECT file,
+       count(*) AS records,
+       count(*) FILTER (WHERE strpos(page_xml, '<page>') > 0
+                        AND strpos(substr(page_xml, strpos(page_xml, '<page>')), '</page>') > 0) AS pages,
+       CAST(sum(octet_length(encode(page_xml))) AS BIGINT) AS bytes,
+       bool_or(strpos(page_xml, '<mediawiki') > 0) AS has_root,
+       arg_max(strpos(page_xml, '<page>') > 0
+               AND strpos(substr(page_xml, strpos(page_xml, '<page>')), '</page>') = 0, pos) AS truncated
+FROM dump_pages GROUP BY file
+"""
+
+DUMP_NAMESPACE_SUMMARY_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT ns, count(*) AS pages,
+       count(*) FILTER (WHERE strpos(head, '<redirect') > 0) AS redirects,
+       CAST(sum(octet_length(encode(page_text))) AS BIGINT) AS bytes
+FROM occ GROUP BY ns
+"""
+
+DUPLICATE_DUMP_PAGES_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT id, count(*) AS copies,
+       arg_min(file, file || chr(0) || lpad(CAST(pos AS VARCHAR), 20, '0')) AS first_file,
+       arg_min(pos, file || chr(0) || lpad(CAST(pos AS VARCHAR), 20, '0')) AS first_pos,
+       count(DISTINCT page_text) = 1 AS identical
+FROM occ WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+DUMP_TITLES_EXPORT_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT coalesce(title, '') AS line FROM occ
+"""
+
+ENRICHMENT_REQUEST_URLS_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT 'views' AS endpoint, title,
+       'https://metrics.wiki.test/api/rest_v1/metrics/pageviews/per-article/simple.wiki/all-access/all-agents/'
+       || url_encode(replace(title, ' ', '_')) || '/monthly/20241201/20241231' AS url
+FROM dump_titles
+UNION ALL
+SELECT 'categories', title,
+       'https://api.wiki.test/w/api.php?action=query&format=json&prop=categories&titles=' || url_encode(title) || '&cllimit=max'
+FROM dump_titles
+UNION ALL
+SELECT 'edits', title,
+       'https://api.wiki.test/w/api.php?action=query&format=json&prop=revisions&titles=' || url_encode(title) || '&rvlimit=max'
+FROM dump_titles
+"""
+
+CATEGORY_LISTS_FROM_LINKS_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT p.id, p.title,
+       coalesce((SELECT list_sort(list(DISTINCT l.cl_to)) FROM category_links l WHERE l.cl_from = p.id), []) AS categories
+FROM first_pages p
+"""
+
+TITLE_ENRICHMENT_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """,
+dec_views AS (
+  SELECT replace(title, '_', ' ') AS title, sum(views) AS views FROM view_facts
+  WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+  GROUP BY 1
+),
+edits AS (SELECT page_id, count(DISTINCT rev_id) AS edits FROM revision_log GROUP BY page_id)
+SELECT p.id, p.title, CAST(coalesce(v.views, 0) AS BIGINT) AS views,
+       coalesce((SELECT list_sort(list(DISTINCT l.cl_to)) FROM category_links l WHERE l.cl_from = p.id), []) AS categories,
+       CAST(coalesce(e.edits, 0) AS BIGINT) AS edits
+FROM first_pages p
+LEFT JOIN dec_views v ON v.title = p.title
+LEFT JOIN edits e ON e.page_id = p.id
+"""
+
+PAGES_MISSING_FROM_DUMP_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT page_id, arg_max(title, (rev_ts, rev_id)) AS title, min(rev_ts) AS first_edit,
+       count(DISTINCT rev_id) AS edits
+FROM revision_log
+WHERE page_id NOT IN (SELECT id FROM occ WHERE id IS NOT NULL)
+GROUP BY page_id
+"""
+
+DUMP_REVISION_STALENESS_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """,
+pages AS (
+  SELECT id, arg_min(rev_id, file || chr(0) || lpad(CAST(pos AS VARCHAR), 20, '0')) AS dump_rev_id
+  FROM occ WHERE id IS NOT NULL AND rev_id IS NOT NULL GROUP BY id
+),
+revs AS (SELECT DISTINCT rev_id, page_id, rev_ts FROM revision_log)
+SELECT p.id, p.dump_rev_id,
+       (SELECT arg_max(r.rev_id, (r.rev_ts, r.rev_id)) FROM revs r WHERE r.page_id = p.id) AS latest_rev_id,
+       CASE WHEN d.rev_ts IS NOT NULL
+            THEN (SELECT count(*) FROM revs r WHERE r.page_id = p.id AND r.rev_ts > d.rev_ts) END AS edits_since
+FROM pages p LEFT JOIN revs d ON d.rev_id = p.dump_rev_id
+"""
+
+DUMP_TITLES_WITHOUT_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """
+SELECT id, title FROM titled_first_pages
+WHERE title NOT IN (SELECT title FROM clean_view_facts)
+"""
+
+VIEWED_TITLES_ABSENT_FROM_DUMP_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """
+SELECT title, CAST(sum(views) AS BIGINT) AS views, min(day) AS first_day
+FROM clean_view_facts WHERE title NOT IN (SELECT title FROM dump_titles)
+GROUP BY title
+"""
+
+DUMP_TRAILING_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """
+SELECT replace(title, '_', ' ') AS title, CAST(sum(views) AS BIGINT) AS views FROM view_facts
+WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-31' - INTERVAL 180 DAY AND DATE '2024-12-31'
+  AND replace(title, '_', ' ') IN (SELECT title FROM dump_titles)
+GROUP BY 1
+"""
+
+FIRST_TITLES_RECENT_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """,
+firsts AS (
+  SELECT CAST(row_number() OVER (ORDER BY file, pos) AS INTEGER) AS pos_no, title
+  FROM occ WHERE title IS NOT NULL ORDER BY file, pos LIMIT 10
+),
+recent AS (
+  SELECT replace(title, '_', ' ') AS title, sum(views) AS views FROM view_facts
+  WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-31' - INTERVAL 180 DAY AND DATE '2024-12-31'
+  GROUP BY 1
+)
+SELECT f.pos_no, f.title, CAST(r.views AS BIGINT) AS views FROM firsts f JOIN recent r ON r.title = f.title
+"""
