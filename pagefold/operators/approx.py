@@ -1,0 +1,30 @@
+"""Approximate distinct counts that stay exact where a sketch would not be.
+
+A HyperLogLog++ sketch has a fixed size per group and merges map-side, which
+is what makes distinct counts cheap over huge groups. For a group with a few
+dozen values, a single register collision already costs several percent, so
+groups whose estimate is below ``exact_below`` are recounted exactly. That
+recount only touches rows of small groups (a semi join on the small-group
+keys), and each such group holds fewer than ``exact_below`` distinct values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_estimate(
+    df: DataFrame, group: list[str], column: str, out: str, rsd: float = 0.01, exact_below: int = 500
+) -> DataFrame:
+    """``group`` columns plus ``out``: distinct non-NULL ``column`` values per group (double)."""
+    est = df.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*group)
+    exact = (
+        df.join(small, group, "left_semi")
+        .groupBy(*group)
+        .agg(F.count_distinct(column).alias("_exact"))
+    )
+    return est.join(exact, group, "left").select(
+        *group, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
+    )

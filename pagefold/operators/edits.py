@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagefold.operators.approx import distinct_estimate
+
 LATEST = ("rev_ts", "rev_id")
 
 
@@ -161,10 +163,8 @@ def sessions(log: DataFrame, gap_seconds: int = 3600) -> DataFrame:
 
 
 def approx_editors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named editors per page with HyperLogLog++ (relative error ``rsd``).
+    """Estimated distinct named editors per page (HyperLogLog++, exact for small pages).
 
     Every page present appears, with 0 when it has only hidden edits.
     """
-    return log.groupBy("page_id").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("editors_estimate")
-    )
+    return distinct_estimate(log, ["page_id"], "user_name", "editors_estimate", rsd)

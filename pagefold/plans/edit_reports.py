@@ -9,6 +9,7 @@ from pagefold.operators import categories as C
 from pagefold.operators import dumps as D
 from pagefold.operators import edits as E
 from pagefold.operators import views as V
+from pagefold.plans.dump_reports import PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL, with_ctes
 from pagefold.sources.dump import read_records
 from pagefold.sources.tables import read_table
 
@@ -91,3 +92,107 @@ def category_edit_activity(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("cl_from").alias("pages"),
         F.count_distinct("user_name").alias("editors"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+DISTINCT_REVISIONS_SQL = """
+revs AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, user_id, user_name, size_bytes, minor FROM revision_log)
+"""
+
+EDITS_PER_CONTRIBUTOR_SQL = with_ctes(DISTINCT_REVISIONS_SQL) + """
+SELECT user_id, arg_max(user_name, (rev_ts, rev_id)) AS user_name, count(*) AS edits,
+       count(DISTINCT page_id) AS pages, min(rev_ts) AS first_edit, max(rev_ts) AS last_edit
+FROM revs GROUP BY user_id, CASE WHEN user_id IS NULL THEN user_name END
+"""
+
+EDIT_ACTIVITY_MONTHLY_SQL = with_ctes(DISTINCT_REVISIONS_SQL) + """
+SELECT CAST(date_trunc('month', timezone('UTC', rev_ts)) AS DATE) AS month, count(*) AS edits,
+       count(DISTINCT page_id) AS pages, count(DISTINCT user_name) AS editors,
+       count(*) FILTER (WHERE lower(user_name) LIKE '%bot') AS bot_edits,
+       count(*) FILTER (WHERE user_id IS NULL AND user_name IS NOT NULL) AS anon_edits,
+       count(*) FILTER (WHERE user_name IS NULL) AS hidden_edits
+FROM revs GROUP BY 1
+"""
+
+PAGE_EDIT_SUMMARY_SQL = with_ctes(DISTINCT_REVISIONS_SQL) + """
+SELECT page_id, count(*) AS edits, count(DISTINCT user_name) AS editors,
+       count(*) FILTER (WHERE lower(user_name) LIKE '%bot') AS bot_edits,
+       count(*) FILTER (WHERE user_id IS NULL AND user_name IS NOT NULL) AS anon_edits,
+       arg_max(rev_id, (rev_ts, rev_id)) AS latest_rev_id,
+       arg_max(size_bytes, (rev_ts, rev_id)) AS size_bytes,
+       count(*) FILTER (WHERE minor) / count(*) AS minor_share
+FROM revs GROUP BY page_id
+"""
+
+MOST_EDITED_PAGES_RECENT_SQL = with_ctes(DISTINCT_REVISIONS_SQL) + """,
+w AS (
+  SELECT * FROM revs
+  WHERE rev_ts > TIMESTAMPTZ '2024-12-31 23:59:59.999999+00' - INTERVAL 30 DAY
+    AND rev_ts <= TIMESTAMPTZ '2024-12-31 23:59:59.999999+00'
+),
+p AS (
+  SELECT page_id, arg_max(title, (rev_ts, rev_id)) AS title, count(*) AS edits,
+         count(DISTINCT user_name) AS editors
+  FROM w GROUP BY page_id
+)
+SELECT CAST(row_number() OVER (ORDER BY edits DESC, page_id) AS INTEGER) AS rank, page_id, title, edits, editors
+FROM p ORDER BY edits DESC, page_id LIMIT 100
+"""
+
+EDIT_COUNTS_FROM_LOG_SQL = with_ctes(DISTINCT_REVISIONS_SQL) + """
+SELECT page_id, arg_max(title, (rev_ts, rev_id)) AS title, count(*) AS edits,
+       min(rev_ts) AS first_edit, max(rev_ts) AS last_edit
+FROM revs GROUP BY page_id
+"""
+
+EDITOR_SESSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT rev_id, user_name, rev_ts, page_id FROM revision_log WHERE user_name IS NOT NULL
+),
+g AS (
+  SELECT *, CASE WHEN lag(rev_ts) OVER (PARTITION BY user_name ORDER BY rev_ts, rev_id) IS NULL
+                   OR rev_ts - lag(rev_ts) OVER (PARTITION BY user_name ORDER BY rev_ts, rev_id) > INTERVAL 1 HOUR
+                 THEN 1 ELSE 0 END AS new_session
+  FROM r
+),
+s AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY rev_ts, rev_id) AS session_no FROM g
+)
+SELECT user_name, min(rev_ts) AS session_start, max(rev_ts) AS session_end, count(*) AS edits,
+       count(DISTINCT page_id) AS pages
+FROM s GROUP BY user_name, session_no
+"""
+
+CATEGORY_PAGE_COUNTS_SQL = """
+SELECT cl_to AS category,
+       count(DISTINCT cl_from) FILTER (WHERE cl_type = 'page') AS pages,
+       count(DISTINCT cl_from) FILTER (WHERE cl_type = 'subcat') AS subcats,
+       count(DISTINCT cl_from) FILTER (WHERE cl_type = 'file') AS files,
+       count(DISTINCT cl_from) AS members
+FROM category_links GROUP BY cl_to
+"""
+
+CATEGORY_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + """,
+dec AS (
+  SELECT replace(title, '_', ' ') AS title, sum(views) AS views FROM view_facts
+  WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY 1
+),
+pv AS (
+  SELECT p.id, coalesce(d.views, 0) AS views FROM titled_first_pages p LEFT JOIN dec d ON d.title = p.title
+),
+pairs AS (SELECT DISTINCT cl_from, cl_to FROM category_links)
+SELECT cl_to AS category, count(*) AS pages, CAST(sum(views) AS BIGINT) AS views
+FROM pairs JOIN pv ON pv.id = pairs.cl_from GROUP BY cl_to
+"""
+
+CATEGORY_EDIT_ACTIVITY_SQL = """
+WITH revs AS (
+  SELECT DISTINCT rev_id, page_id, user_name FROM revision_log
+  WHERE rev_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND rev_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+),
+pairs AS (SELECT DISTINCT cl_from, cl_to FROM category_links)
+SELECT cl_to AS category, count(*) AS edits, count(DISTINCT page_id) AS pages,
+       count(DISTINCT user_name) AS editors
+FROM pairs JOIN revs ON revs.page_id = pairs.cl_from GROUP BY cl_to
+"""

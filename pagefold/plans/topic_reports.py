@@ -17,6 +17,7 @@ from pagefold.functions.topics import LABELS, UNCATEGORIZED, keyword_matched, ke
 from pagefold.operators import dumps as D
 from pagefold.operators import topics as TP
 from pagefold.operators import views as V
+from pagefold.plans.dump_reports import PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL, with_ctes
 from pagefold.session import run_folder
 from pagefold.sources.dump import read_records, read_title_lines
 from pagefold.sources.tables import read_table
@@ -105,3 +106,67 @@ def model_gold_agreement(
         F.count(F.lit(1)).alias("titles"),
         F.count_if(F.col("label") == F.col("gold")).alias("agree"),
     ).withColumn("share", (F.col("agree") / F.col("titles")).cast("double"))
+
+
+# ------------------------------------------------------------ reference SQL
+# The keyword rule in SQL: the first label contained in the lower-cased title,
+# else the first label; the score is 10 / (26 + 9 * matches) for a match and
+# 1 / 26 without one.
+
+_LABEL_LIST = "[" + ", ".join(f"'{x}'" for x in LABELS) + "]"
+
+KEYWORD_LABEL_SQL = f"""
+CASE WHEN starts_with(t, 'Été') THEN 'uncategorized'
+     ELSE coalesce(list_filter({_LABEL_LIST}, lambda x: strpos(lower(t), x) > 0)[1], 'technology') END
+"""
+
+CLASSIFY_TITLE_FILE_SQL = f"""
+WITH l AS (SELECT line AS t FROM title_lines WHERE line <> ''),
+s AS (
+  SELECT t, {KEYWORD_LABEL_SQL} AS label,
+         len(list_filter({_LABEL_LIST}, lambda x: strpos(lower(t), x) > 0)) AS hits
+  FROM l
+)
+SELECT t AS title,
+       CASE WHEN label = 'uncategorized' THEN label
+            ELSE label || ' (' || printf('%.2f', CASE WHEN hits > 0 THEN 10.0 / (26 + 9 * hits) ELSE 1.0 / 26 END) || ')'
+       END AS category
+FROM s
+"""
+
+TOPIC_COUNTS_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + f""",
+t AS (SELECT title AS t FROM dump_titles WHERE title <> '')
+SELECT {KEYWORD_LABEL_SQL} AS label, count(*) AS titles,
+       count(*) FILTER (WHERE NOT starts_with(t, 'Été')
+                        AND len(list_filter({_LABEL_LIST}, lambda x: strpos(lower(t), x) > 0)) > 0) AS matched
+FROM t GROUP BY 1
+"""
+
+TOPIC_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL) + f""",
+dec AS (
+  SELECT replace(title, '_', ' ') AS title, sum(views) AS views FROM view_facts
+  WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY 1
+),
+t AS (
+  SELECT d.title AS t, coalesce(v.views, 0) AS views FROM dump_titles d LEFT JOIN dec v ON v.title = d.title
+  WHERE d.title <> ''
+)
+SELECT {KEYWORD_LABEL_SQL} AS label, count(*) AS titles, CAST(sum(views) AS BIGINT) AS views FROM t GROUP BY 1
+"""
+
+CLASSIFIER_GOLD_AGREEMENT_SQL = f"""
+WITH votes AS (
+  SELECT title, topic, count(*) AS n, list_position({_LABEL_LIST}, topic) AS o
+  FROM title_topics WHERE topic IS NOT NULL GROUP BY title, topic
+),
+gold AS (SELECT title, arg_max(topic, (n, -o)) AS gold FROM votes GROUP BY title),
+scored AS (
+  SELECT gold, CASE WHEN starts_with(title, 'Été') THEN 'uncategorized'
+                    ELSE coalesce(list_filter({_LABEL_LIST}, lambda x: strpos(lower(title), x) > 0)[1], 'technology')
+               END AS predicted
+  FROM gold
+)
+SELECT gold AS label, count(*) AS titles, count(*) FILTER (WHERE predicted = gold) AS agree,
+       count(*) FILTER (WHERE predicted = gold) / count(*) AS share
+FROM scored GROUP BY gold
+"""
