@@ -18,6 +18,7 @@ from pagefold.operators import edits as E
 from pagefold.operators import views as V
 from pagefold.operators.responses import request_urls
 from pagefold.session import run_folder
+from pagefold.streaming.merges import merge_page_files
 from pagefold.sources.dump import read_records
 from pagefold.sources.tables import read_table
 from pagefold.functions.text import view_title
@@ -39,6 +40,12 @@ def dump_page_index(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.parquet(f"{out}/index").select("id", "title", "timestamp")
 
 
+def page_index_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the dump files one at a time, in name order, into the page index keyed by id."""
+    out = out or run_folder(spark, "page_index_upsert")
+    return merge_page_files(spark, read_records(spark, root), out)
+
+
 def dump_page_rows(spark: SparkSession, root: str) -> DataFrame:
     """Flat page and revision fields of every complete page occurrence."""
     return D.page_rows(read_records(spark, root)).drop("file", "pos")
@@ -414,3 +421,13 @@ recent AS (
 )
 SELECT f.pos_no, f.title, CAST(r.views AS BIGINT) AS views FROM firsts f JOIN recent r ON r.title = f.title
 """
+
+PAGE_INDEX_UPSERT_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + """
+SELECT id,
+       arg_max(title, (timestamp IS NOT NULL, coalesce(timestamp, ''), file, pos)) AS title,
+       arg_max(timestamp, (timestamp IS NOT NULL, coalesce(timestamp, ''), file, pos)) AS timestamp,
+       arg_max(file, (timestamp IS NOT NULL, coalesce(timestamp, ''), file, pos)) AS file,
+       arg_max(pos, (timestamp IS NOT NULL, coalesce(timestamp, ''), file, pos)) AS pos
+FROM (SELECT id, title, rev_timestamp AS timestamp, file, pos FROM occ WHERE id IS NOT NULL)
+GROUP BY id
+"""
