@@ -17,6 +17,7 @@ CASES = [
     (R.categories_responses_vs_links, R.CATEGORIES_RESPONSES_VS_LINKS_SQL),
     (R.edits_responses_vs_log, R.EDITS_RESPONSES_VS_LOG_SQL),
     (R.responses_vs_facts_views, R.RESPONSES_VS_FACTS_VIEWS_SQL),
+    (R.fetch_api_responses, R.FETCH_API_RESPONSES_SQL),
 ]
 
 
@@ -25,3 +26,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_fetch_with_an_injected_transport(spark, small):
+    """A transport built per task answers every distinct request once."""
+    from pagefold.operators.fetch import fetch
+    from pagefold.sources.tables import read_table
+
+    class EchoTransport:
+        """Made-up service for the test: answers 200 with the URL length as body."""
+
+        def fetch(self, urls):
+            return [(200, str(len(u)), None) for u in urls]
+
+    requests = read_table(spark, small, "api_responses", "endpoint", "title", "url")
+    got = fetch(requests, EchoTransport, partitions=3).toPandas()
+    assert len(got) == requests.select("url").distinct().count()
+    assert (got["status"] == 200).all()
+    assert (got["body"] == got["url"].str.len().astype(str)).all()
+
