@@ -2,8 +2,8 @@
 
 The scorer (a zero-shot model in production, the keyword scorer in tests) is
 built once per task by ``scorer_factory`` and scores Arrow batches of titles
-inside ``mapInPandas``. A batch that fails is retried title by title, so only
-the titles that cannot be scored become 'uncategorized'. A factory that fails
+inside ``mapInPandas``. A batch that fails is split and retried, so only the
+titles that cannot be scored become 'uncategorized'. A factory that fails
 fails the job: there is no silent fallback to another scorer.
 """
 
@@ -35,6 +35,23 @@ def _format(label: str, score: float) -> str:
     return f"{label} ({score:.2f})"
 
 
+def _best(scorer, titles: list[str], labels: tuple[str, ...]) -> list[tuple[str, float] | None]:
+    """Best (label, score) per title; a failing batch is halved until the bad titles are alone.
+
+    Only titles that fail on their own become None, and a batch with one bad
+    title costs about log2(batch size) extra calls instead of one per title.
+    """
+    try:
+        scores = np.asarray(scorer.score(titles), dtype="float64")
+    except Exception:
+        if len(titles) == 1:
+            return [None]
+        mid = len(titles) // 2
+        return _best(scorer, titles[:mid], labels) + _best(scorer, titles[mid:], labels)
+    idx = scores.argmax(axis=1)
+    return [(labels[i], float(scores[r, i])) for r, i in enumerate(idx)]
+
+
 def _score_partition(scorer_factory: Callable, labels: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = None
@@ -44,19 +61,7 @@ def _score_partition(scorer_factory: Callable, labels: tuple[str, ...]):
             if scorer is None:
                 scorer = scorer_factory(labels)
             titles = pdf["title"].tolist()
-            best = [None] * len(titles)
-            try:
-                scores = np.asarray(scorer.score(titles), dtype="float64")
-                idx = scores.argmax(axis=1)
-                best = [(labels[i], float(scores[r, i])) for r, i in enumerate(idx)]
-            except Exception:
-                for r, title in enumerate(titles):
-                    try:
-                        one = np.asarray(scorer.score([title]), dtype="float64")[0]
-                        i = int(one.argmax())
-                        best[r] = (labels[i], float(one[i]))
-                    except Exception:
-                        best[r] = None
+            best = _best(scorer, titles, labels)
             yield pd.DataFrame(
                 {
                     "title": titles,

@@ -16,7 +16,7 @@ from pagefold.streaming.store import KeyedStore, latest_per_key, path_exists, re
 RESPONSE_KEYS = ["endpoint", "title"]
 
 
-def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str, buckets: int = 64) -> None:
+def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str, buckets: int = 16) -> None:
     """Upsert ``responses`` into the newest-response table at ``<out>/latest``.
 
     ``<out>/requests`` is a ledger of request ids per key, so ``fetches``
@@ -46,7 +46,7 @@ def read_latest_responses(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def merge_page_file(spark: SparkSession, records: DataFrame, file: str, out: str, buckets: int = 64) -> bool:
+def merge_page_file(spark: SparkSession, records: DataFrame, file: str, out: str, buckets: int = 16) -> bool:
     """Merge one dump file's records into the page index keyed by page id.
 
     The newest occurrence per id wins: greatest revision timestamp (string
@@ -75,7 +75,7 @@ def merge_page_file(spark: SparkSession, records: DataFrame, file: str, out: str
     return True
 
 
-def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets: int = 64) -> DataFrame:
+def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets: int = 16) -> DataFrame:
     """Merge every file of ``records`` in ascending name order; returns the index table.
 
     Only the list of file names reaches the driver; each merge is a Spark job
