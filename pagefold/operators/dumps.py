@@ -29,7 +29,11 @@ def occurrences(records: DataFrame, fields=(), keep_text: bool = False) -> DataF
     df = records.select("file", "pos", text.alias("page_text")).where(F.col("page_text").isNotNull())
     cols = [F.col("file"), F.col("pos")]
     if fields:
-        df = df.withColumn("_p", X.parse_page(F.col("page_text"), fields))
+        # The parsed struct comes out of a one-element ``inline``: filters on
+        # parsed fields cannot be pushed below a Generate, so the XML parser
+        # runs once per page instead of once per predicate that uses it.
+        parsed = F.struct(X.parse_page(F.col("page_text"), fields).alias("_p"))
+        df = df.select("file", "pos", "page_text", F.inline(F.array(parsed)))
         for name in fields:
             value = X.field_of(F.col("_p"), name)
             if name.endswith("_text"):
