@@ -98,6 +98,35 @@ def quarantine(records: DataFrame) -> DataFrame:
     return corrupt_pages(records)
 
 
+def index_and_quarantine(records: DataFrame) -> DataFrame:
+    """Page index rows and quarantine rows from one scan and one parse.
+
+    Returns ``(kind, file, pos, id, title, timestamp, reason)`` where ``kind``
+    is 'index' (every complete page, bad ids as NULL) or 'quarantine'
+    (truncated pages, and complete pages whose id is not an integer).
+    """
+    state = X.record_state(F.col("page_xml"))
+    df = records.select("file", "pos", "page_xml", state.alias("state")).where(F.col("state") != "none")
+    parsed = F.struct(X.parse_page(X.page_text(F.col("page_xml")), INDEX_FIELDS).alias("_p"))
+    df = df.select("file", "pos", "state", F.inline(F.array(parsed)))
+    page_id = X.strict_long(X.field_of(F.col("_p"), "id_text"))
+    complete = F.col("state") == "complete"
+    reason = F.when(~complete, F.lit("truncated")).when(page_id.isNull(), F.lit("bad_id"))
+    kinds = F.filter(
+        F.array(F.when(complete, F.lit("index")), F.when(reason.isNotNull(), F.lit("quarantine"))),
+        lambda k: k.isNotNull(),
+    )
+    return df.select(
+        F.explode(kinds).alias("kind"),
+        "file",
+        "pos",
+        page_id.alias("id"),
+        X.field_of(F.col("_p"), "title").alias("title"),
+        X.field_of(F.col("_p"), "rev_timestamp").alias("timestamp"),
+        reason.alias("reason"),
+    )
+
+
 def file_inventory(records: DataFrame) -> DataFrame:
     """Per file: records, complete pages, decompressed bytes, root and truncation flags."""
     state = X.record_state(F.col("page_xml"))

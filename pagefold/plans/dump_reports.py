@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagefold.functions import xml as X
 from pagefold.operators import categories as C
 from pagefold.operators import dumps as D
 from pagefold.operators import edits as E
@@ -29,15 +30,19 @@ DECEMBER = ("2024-12-01", "2024-12-31")
 def dump_page_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Scan every dump record into the page index and quarantine broken pages.
 
-    Writes ``<out>/index`` (file, pos, id, title, timestamp) and
-    ``<out>/quarantine`` (file, pos, reason) and returns the stored index as
+    One scan and one parse feed both tables, written together as
+    ``<out>/kind=index`` (file, pos, id, title, timestamp) and
+    ``<out>/kind=quarantine`` (file, pos, reason). Returns the stored index as
     ``(id, title, timestamp)``. Reading the record table fails if it is missing.
     """
     out = out or run_folder(spark, "page_index")
     records = read_records(spark, root)
-    D.page_index(records).write.mode("overwrite").parquet(f"{out}/index")
-    D.quarantine(records).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/index").select("id", "title", "timestamp")
+    D.index_and_quarantine(records).write.mode("overwrite").partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=index").select("id", "title", "timestamp")
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/kind=quarantine").select("file", "pos", "reason")
 
 
 def page_index_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -73,10 +78,12 @@ def dump_titles_export(spark: SparkSession, root: str, out: str | None = None) -
     Fails when the number of lines read back differs from the page count.
     """
     out = out or run_folder(spark, "titles_export")
-    titles = D.dump_titles(read_records(spark, root)).select(F.coalesce("title", F.lit("")).alias("value"))
+    records = read_records(spark, root)
+    titles = D.dump_titles(records).select(F.coalesce("title", F.lit("")).alias("value"))
     titles.write.mode("overwrite").text(out)
     lines = spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
-    written, expected = lines.count(), titles.count()
+    written = lines.count()
+    expected = records.where(X.page_text(F.col("page_xml")).isNotNull()).count()
     if written != expected:
         raise RuntimeError(f"title export wrote {written} lines for {expected} pages")
     return lines

@@ -32,3 +32,8 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_quarantine_lists_truncated_and_bad_ids(spark, medium, scratch):
+    R.dump_page_index(spark, medium, out=scratch)
+    assert_same(R.read_quarantine(spark, scratch), duck(medium, R.DUMP_CORRUPT_PAGES_SQL))
