@@ -283,7 +283,7 @@ def write_chunks(assigned: DataFrame, out: str, codec: str = "bzip2") -> None:
         rows.repartition("file_key", "chunk")
         .sortWithinPartitions("file_key", "chunk", "pos")
         .select("page_text", "file_key", "chunk")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file_key", "chunk")
         .option("compression", codec)
         .text(out)

@@ -94,9 +94,13 @@ def classify_titles(
     return titles.select("title").join(scored, "title", "left")
 
 
-def write_categorized(df: DataFrame, out: str) -> None:
-    """Overwrite ``out`` with ``title||category`` CSV files that read back unchanged."""
-    writer = df.select("title", "category").write.mode("overwrite")
+def write_categorized(df: DataFrame, out: str, mode: str = "errorifexists") -> None:
+    """Write ``title||category`` CSV files to ``out`` that read back unchanged.
+
+    ``mode="overwrite"`` replaces an existing folder, as a nightly export
+    would; the default refuses to touch a folder that already exists.
+    """
+    writer = df.select("title", "category").write.mode(mode)
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(out)

@@ -37,7 +37,7 @@ def dump_page_index(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or run_folder(spark, "page_index")
     records = read_records(spark, root)
-    D.index_and_quarantine(records).write.mode("overwrite").partitionBy("kind").parquet(out)
+    D.index_and_quarantine(records).write.mode("errorifexists").partitionBy("kind").parquet(out)
     return spark.read.parquet(f"{out}/kind=index").select("id", "title", "timestamp")
 
 
@@ -80,7 +80,7 @@ def dump_titles_export(spark: SparkSession, root: str, out: str | None = None) -
     out = out or run_folder(spark, "titles_export")
     records = read_records(spark, root)
     titles = D.dump_titles(records).select(F.coalesce("title", F.lit("")).alias("value"))
-    titles.write.mode("overwrite").text(out)
+    titles.write.mode("errorifexists").text(out)
     lines = spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
     written = lines.count()
     expected = records.where(X.page_text(F.col("page_xml")).isNotNull()).count()
@@ -127,7 +127,7 @@ def title_enrichment(spark: SparkSession, root: str, out: str | None = None) ->
             F.coalesce("edits", F.lit(0)).cast("bigint").alias("edits"),
         )
     )
-    enriched.write.mode("overwrite").parquet(out)
+    enriched.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -28,8 +28,8 @@ def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str,
     requests = responses.select("request_id", "endpoint", "title", "status", "fetched_at", bucket)
     ledger = KeyedStore(spark, f"{out}/requests", ["request_id"], "bucket")
     ledger.upsert(requests, replace_per_key(["request_id"]))
-    touched = [r[0] for r in requests.select("bucket").distinct().collect()]
-    rows = ledger.read().where(F.col("bucket").isin(touched))
+    touched = [str(r[0]) for r in requests.select("bucket").distinct().collect()]
+    rows = ledger.read_partitions(touched)
     latest = rows.groupBy(*RESPONSE_KEYS, "bucket").agg(
         F.max_by(F.struct("request_id", "status", "fetched_at"), F.struct("fetched_at", "request_id")).alias("_l"),
         F.count(F.lit(1)).alias("fetches"),
@@ -41,7 +41,7 @@ def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str,
 
 
 def read_latest_responses(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/latest").select(
+    return KeyedStore(spark, f"{out}/latest", RESPONSE_KEYS, "bucket").read().select(
         "endpoint", "title", "request_id", "status", "fetched_at", "fetches"
     )
 
@@ -88,4 +88,4 @@ def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets:
 
 
 def read_page_index(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/index").select("id", "title", "timestamp", "file", "pos")
+    return KeyedStore(spark, f"{out}/index", ["id"], "bucket").read().select("id", "title", "timestamp", "file", "pos")

@@ -50,4 +50,5 @@ def medium() -> str:
 
 @pytest.fixture()
 def scratch() -> str:
-    return tempfile.mkdtemp(prefix="pagefold-test-")
+    """A path that does not exist yet, inside a fresh folder."""
+    return os.path.join(tempfile.mkdtemp(prefix="pagefold-test-"), "out")
