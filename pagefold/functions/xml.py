@@ -88,9 +88,31 @@ def page_schema(fields) -> str:
     return ", ".join(f"`{k}` {v}" for k, v in top.items())
 
 
+# Fields that sit after the revision text; every other field comes before it.
+AFTER_TEXT = {"text", "sha1"}
+
+
+def before_text(text: Column) -> Column:
+    """The page cut at its ``<text`` element, with the open tags closed again.
+
+    Element text is escaped, so a raw ``<text`` can only be the revision's text
+    element. Without one the page is returned unchanged.
+    """
+    return F.when(
+        F.instr(text, "<text") > 0,
+        F.concat(F.substring_index(text, "<text", 1), F.lit("</revision></page>")),
+    ).otherwise(text)
+
+
 def parse_page(text: Column, fields) -> Column:
-    """Struct of the requested fields, parsed from a page occurrence."""
-    return F.from_xml(text, page_schema(fields), XML_OPTIONS)
+    """Struct of the requested fields, parsed from a page occurrence.
+
+    When no requested field lies after the revision text, only the part
+    before it is parsed: the article body, most of a page's bytes, is never
+    tokenised.
+    """
+    source = text if AFTER_TEXT & set(fields) else before_text(text)
+    return F.from_xml(source, page_schema(fields), XML_OPTIONS)
 
 
 def field_of(parsed: Column, name: str) -> Column:
