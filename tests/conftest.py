@@ -48,6 +48,15 @@ def medium() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path
+
+
 @pytest.fixture()
 def scratch() -> str:
     """A path that does not exist yet, inside a fresh folder."""

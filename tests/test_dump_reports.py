@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["small", "medium"])
+@pytest.mark.parametrize("scale", ["small", "medium", "odd"])
 def test_matches_reference_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same(job(spark, root), duck(root, sql))

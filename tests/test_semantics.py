@@ -297,3 +297,12 @@ def test_view_filters_reach_the_scan(spark, medium):
     assert "PushedFilters: [IsNotNull(day), IsNotNull(project), GreaterThanOrEqual(day" in plan or (
         "GreaterThanOrEqual(day" in plan and "EqualTo(project,simple.wiki)" in plan
     )
+
+
+def test_model_factory_failure_fails_the_job(spark):
+    """A scorer that cannot be built stops the job instead of labelling everything."""
+    from pagefold.functions.models import transformers_factory
+
+    titles = spark.createDataFrame([("April",)], "title string")
+    with pytest.raises(Exception):
+        TP.classify_titles(titles, transformers_factory("no-such-model")).collect()
