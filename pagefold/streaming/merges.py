@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.operators import dumps as D
-from pagefold.streaming.store import KeyedStore, latest_per_key, path_exists, replace_per_key
+from pagefold.streaming.store import KeyedStore, latest_per_key, path_exists
 
 RESPONSE_KEYS = ["endpoint", "title"]
 
@@ -19,18 +19,24 @@ RESPONSE_KEYS = ["endpoint", "title"]
 def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str, buckets: int = 16) -> None:
     """Upsert ``responses`` into the newest-response table at ``<out>/latest``.
 
-    ``<out>/requests`` is a ledger of request ids per key, so ``fetches``
-    counts each request once however often it is merged. Both tables are
-    partitioned by a hash bucket of the key; a batch rewrites only the buckets
-    it touches.
+    ``<out>/requests`` is an append-only ledger of requests partitioned by a
+    hash bucket of the key; copies of a request collapse by ``request_id``
+    when read, so ``fetches`` counts each request once however often it is
+    merged. Only the keys in the batch are recomputed, from the ledger
+    buckets they live in, and upserted into the versioned ``latest`` table.
     """
     bucket = F.pmod(F.hash("endpoint", "title"), F.lit(buckets)).alias("bucket")
-    requests = responses.select("request_id", "endpoint", "title", "status", "fetched_at", bucket)
-    ledger = KeyedStore(spark, f"{out}/requests", ["request_id"], "bucket")
-    ledger.upsert(requests, replace_per_key(["request_id"]))
-    touched = [str(r[0]) for r in requests.select("bucket").distinct().collect()]
-    rows = ledger.read_partitions(touched)
-    latest = rows.groupBy(*RESPONSE_KEYS, "bucket").agg(
+    requests = responses.select("request_id", "endpoint", "title", "status", "fetched_at", bucket).checkpoint()
+    requests.write.mode("append").partitionBy("bucket").parquet(f"{out}/requests")
+    keys = requests.select(*RESPONSE_KEYS, "bucket").distinct()
+    touched = [r[0] for r in keys.select("bucket").distinct().collect()]
+    ledger = (
+        spark.read.parquet(f"{out}/requests")
+        .where(F.col("bucket").isin(touched))
+        .join(keys, [*RESPONSE_KEYS, "bucket"], "left_semi")
+        .dropDuplicates(["request_id"])
+    )
+    latest = ledger.groupBy(*RESPONSE_KEYS, "bucket").agg(
         F.max_by(F.struct("request_id", "status", "fetched_at"), F.struct("fetched_at", "request_id")).alias("_l"),
         F.count(F.lit(1)).alias("fetches"),
     )
