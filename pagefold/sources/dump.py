@@ -23,19 +23,17 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dump_pages", "file", "pos", "page_xml")
 
 
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Records ``(file, pos, page_xml)`` of the dump files at ``path`` (a folder or glob).
+def number_records(raw: DataFrame) -> DataFrame:
+    """Records ``(file, pos, page_xml)`` from text split at ``</page>``.
 
+    ``raw`` has ``file``, ``block_start`` (the input split), ``seq`` (a
+    ``monotonically_increasing_id`` taken right at the scan, so it follows file
+    order within a split) and ``value``. Record counts per split become split
+    offsets over the small table of splits, so no file is numbered in one task.
     Each record ends with ``</page>`` except the last one of a file, which is
     kept as it is: the trailer after the last page, or a page cut off by a
-    truncated file. Fails with Spark's path error if ``path`` does not exist.
+    truncated file.
     """
-    raw = spark.read.option("lineSep", SEPARATOR).text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value"),
-    )
     splits = raw.groupBy("file", "block_start").agg(F.min("seq").alias("seq0"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn(
@@ -53,6 +51,25 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file", "pos", closed.alias("page_xml"))
 
 
+def with_scan_columns(lines: DataFrame) -> DataFrame:
+    """File path, input split and scan order of lines read by the text source."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value"),
+    )
+
+
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records ``(file, pos, page_xml)`` of the dump files at ``path`` (a folder or glob).
+
+    Fails with Spark's path error if ``path`` does not exist.
+    """
+    lines = spark.read.option("lineSep", SEPARATOR).text(path)
+    return number_records(with_scan_columns(lines))
+
+
 def read_title_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored lines of title files ``(file, line_no, line)``."""
     return read_table(spark, root, "title_lines", "file", "line_no", "line")
