@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pagefold.operators.dumps import occurrences
 from pagefold.operators.sequence import DEFAULT_BLOCK, exclusive_running_sum
+from pagefold.session import ship_package
 
 DEFAULT_MAX_BYTES = 157_286_400
 
@@ -184,7 +185,7 @@ def assign_greedy(
     limit = int(max_bytes)
     if limit < 1:
         raise ValueError("max_bytes must be positive")
-    spark = pages.sparkSession
+    ship_package(pages.sparkSession)
     tagged = pages.select("file", "pos", "bytes").withColumn(
         "blk", F.floor(F.col("pos") / F.lit(int(block))).cast("bigint")
     )

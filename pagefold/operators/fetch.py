@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagefold.session import ship_package
+
 RESPONSE_SCHEMA = "endpoint string, title string, url string, status int, body string, error string"
 ARCHIVE_COLUMNS = ("url", "status", "body", "error", "fetched_at", "request_id")
 
@@ -102,6 +104,7 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], object], partitio
 
     ``partitions`` bounds the number of concurrent callers.
     """
+    ship_package(requests.sparkSession)
     distinct = requests.select("endpoint", "title", "url").dropDuplicates(["url", "endpoint", "title"])
     if partitions:
         distinct = distinct.repartition(partitions, "url")
@@ -122,6 +125,7 @@ def fetch_replayed(requests: DataFrame, archive: DataFrame, buckets: int = 64) -
     Requests and archive rows meet in hash buckets of the URL (a co-grouped
     shuffle), so each task builds a replay transport from its bucket only.
     """
+    ship_package(requests.sparkSession)
     bucket = F.pmod(F.hash("url"), F.lit(buckets)).alias("bucket")
     reqs = requests.select("endpoint", "title", "url").dropDuplicates(["url", "endpoint", "title"]).select("*", bucket)
     arch = archive.select(*ARCHIVE_COLUMNS).select("*", bucket)

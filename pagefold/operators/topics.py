@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.functions.topics import LABELS, UNCATEGORIZED
+from pagefold.session import ship_package
 
 SCORE_SCHEMA = "title string, label string, score double, category string"
 
@@ -87,6 +88,7 @@ def classify_titles(
     ``argmax`` picks the earliest label on ties.
     """
     labels = tuple(labels)
+    ship_package(titles.sparkSession)
     distinct = titles.select("title").distinct()
     if partitions:
         distinct = distinct.repartition(partitions)
