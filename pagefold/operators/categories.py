@@ -19,17 +19,18 @@ def memberships(links: DataFrame) -> DataFrame:
 
 
 def page_counts(links: DataFrame) -> DataFrame:
-    """Distinct member pages per category, in total and per link type."""
-    typed = links.select("cl_to", "cl_from", "cl_type").distinct()
+    """Distinct member pages per category, in total and per link type.
 
-    def members_of(kind: str):
-        return F.count_distinct(F.when(F.col("cl_type") == kind, F.col("cl_from")))
-
-    return typed.groupBy(F.col("cl_to").alias("category")).agg(
-        members_of("page").alias("pages"),
-        members_of("subcat").alias("subcats"),
-        members_of("file").alias("files"),
-        F.count_distinct("cl_from").alias("members"),
+    Rows equal in (cl_from, cl_to) are copies, so after removing copies each
+    pair has one link type and the distinct counts become plain conditional
+    counts: one aggregate instead of a distinct count per column.
+    """
+    pairs = links.select("cl_to", "cl_from", "cl_type").dropDuplicates(["cl_from", "cl_to"])
+    return pairs.groupBy(F.col("cl_to").alias("category")).agg(
+        F.count_if(F.col("cl_type") == "page").alias("pages"),
+        F.count_if(F.col("cl_type") == "subcat").alias("subcats"),
+        F.count_if(F.col("cl_type") == "file").alias("files"),
+        F.count(F.lit(1)).alias("members"),
     )
 
 
