@@ -8,7 +8,7 @@ map-side combining, so no file or page id is funnelled into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefold.functions import xml as X
@@ -197,3 +197,16 @@ def dump_titles(records: DataFrame) -> DataFrame:
 def distinct_titles(records: DataFrame) -> DataFrame:
     """Distinct non-NULL titles of the complete page occurrences."""
     return dump_titles(records).where(F.col("title").isNotNull()).select("title").distinct()
+
+
+def first_titles(records: DataFrame, n: int) -> DataFrame:
+    """``(pos_no, title)`` of the first ``n`` titled pages in file order (file, then position).
+
+    An ordered limit: each partition keeps its first ``n`` rows and only those
+    are merged, so a full sort never happens.
+    """
+    titled = dump_titles(records).where(F.col("title").isNotNull())
+    first = titled.orderBy("file", "pos").limit(n)
+    # At most n rows remain, so numbering them in one partition is bounded.
+    number = F.row_number().over(Window.orderBy("file", "pos")).cast("int")
+    return first.select(number.alias("pos_no"), "title")

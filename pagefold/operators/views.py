@@ -52,6 +52,14 @@ def total_by_title(
     return with_spaces(facts).groupBy("title").agg(F.sum("views").alias("views"))
 
 
+def trailing_total(
+    views: DataFrame, as_of: dt.date | str, days: int = 180, project: str | None = "simple.wiki"
+) -> DataFrame:
+    """``(title, views)`` over the ``days`` days up to ``as_of`` (both ends included)."""
+    end = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return total_by_title(views, end - dt.timedelta(days=days), end, project)
+
+
 def clean_daily(views: DataFrame) -> DataFrame:
     """One row per normalised (project, title, day, access, agent) with summed views."""
     facts = distinct_facts(views.select(*FACT_KEY, "views", "loaded_at"), "loaded_at")

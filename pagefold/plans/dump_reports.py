@@ -192,9 +192,7 @@ def viewed_titles_absent_from_dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trailing_views(spark: SparkSession, root: str, as_of: str, days: int, project: str) -> DataFrame:
-    end = dt.date.fromisoformat(as_of)
-    start = end - dt.timedelta(days=days)
-    return V.total_by_title(read_table(spark, root, "daily_views"), start, end, project)
+    return V.trailing_total(read_table(spark, root, "daily_views"), as_of, days, project)
 
 
 def dump_trailing_views(
@@ -218,12 +216,7 @@ def first_titles_recent_views(
     The first ``n`` come from an ordered limit (a per-partition top-n and a
     merge), so only ``n`` rows leave the scan; titles without views are dropped.
     """
-    titled = D.dump_titles(read_records(spark, root)).where(F.col("title").isNotNull())
-    first = titled.orderBy("file", "pos").limit(n)
-    numbered = first.select(
-        F.row_number().over(Window.orderBy("file", "pos")).cast("int").alias("pos_no"),
-        "title",
-    )
+    numbered = D.first_titles(read_records(spark, root), n)
     totals = _trailing_views(spark, root, as_of, days, project)
     return numbered.join(totals, "title").select("pos_no", "title", "views")
 

@@ -69,8 +69,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``pagefold`` importable in Python workers (for Arrow UDF stages).
 
-    Zips the installed package once per session and hands it to
-    ``addPyFile``, which serves it from the driver to every executor.
+    Zips the package's source once per session and hands the archive to
+    ``addPyFile``; Spark's file server then ships it from the driver to every
+    executor. The archive is a build artifact of the driver process, not data,
+    so it is made next to the driver rather than in shared storage.
     """
     import os
     import tempfile
