@@ -129,6 +129,7 @@ def strict_long(text: Column) -> Column:
 
 
 def strict_int(text: Column) -> Column:
+    """An optionally signed decimal integer that fits in 32 bits, else NULL."""
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
@@ -142,4 +143,5 @@ def header_has(text: Column, tag: str) -> Column:
 
 
 def utf8_length(s: Column) -> Column:
+    """Size of a string in UTF-8 bytes."""
     return F.octet_length(s).cast("bigint")

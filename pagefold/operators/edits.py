@@ -27,10 +27,12 @@ def distinct_revisions(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def is_bot(user_name: Column) -> Column:
+    """True when the user name ends with 'bot', in any case."""
     return F.coalesce(F.lower(user_name).endswith("bot"), F.lit(False))
 
 
 def is_anon(user_id: Column, user_name: Column) -> Column:
+    """True for an edit with a user name but no user id."""
     return user_id.isNull() & user_name.isNotNull()
 
 

@@ -107,6 +107,7 @@ def top_per_group(df: DataFrame, group: list[str], k: int, rank_col: str = "rank
 
 
 def top_titles_per_month(views: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed normalised titles per project and month, with their rank."""
     monthly = monthly_series(views).select("project", "month", "title", "views")
     ranked = top_per_group(monthly, ["project", "month"], k)
     return ranked.select("project", "month", F.col("rank").cast("int"), "title", "views")

@@ -12,17 +12,20 @@ from pagefold.sources.dump import read_records
 
 
 def chunk_assign_prefix(spark: SparkSession, root: str, max_bytes: int = K.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Each complete page's chunk from the byte total of the earlier pages of its file."""
     pages = K.page_sizes(read_records(spark, root))
     return K.assign_prefix(pages, max_bytes).select("file", "pos", "bytes", "bytes_before", "chunk")
 
 
 def chunk_manifest_prefix(spark: SparkSession, root: str, max_bytes: int = K.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Pages and bytes per file and chunk under the byte-offset rule."""
     return K.manifest(chunk_assign_prefix(spark, root, max_bytes))
 
 
 def chunk_assign_greedy(
     spark: SparkSession, root: str, max_bytes: int = K.DEFAULT_MAX_BYTES, block: int = K.DEFAULT_BLOCK
 ) -> DataFrame:
+    """Each complete page's chunk under the rule that closes a chunk once it reaches the threshold."""
     pages = K.page_sizes(read_records(spark, root))
     return K.assign_greedy(pages, max_bytes, block).select("file", "pos", "bytes", "chunk")
 

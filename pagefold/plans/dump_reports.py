@@ -42,6 +42,7 @@ def dump_page_index(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined records ``(file, pos, reason)`` written by :func:`dump_page_index`."""
     return spark.read.parquet(f"{out}/kind=quarantine").select("file", "pos", "reason")
 
 
@@ -57,18 +58,22 @@ def dump_page_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_corrupt_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Records holding a ``<page>`` that is truncated or has a non-integer page id, with where they are."""
     return D.corrupt_pages(read_records(spark, root))
 
 
 def dump_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per dump file: records, complete pages, decompressed bytes, root element and truncated ending."""
     return D.file_inventory(read_records(spark, root))
 
 
 def dump_namespace_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Page occurrences, redirects and page bytes per namespace, to size and filter the article set."""
     return D.namespace_summary(read_records(spark, root))
 
 
 def duplicate_dump_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Page ids that occur more than once: how often, where first, and whether all copies are equal."""
     return D.duplicate_pages(read_records(spark, root))
 
 
@@ -95,6 +100,7 @@ def enrichment_request_urls(spark: SparkSession, root: str, **params) -> DataFra
 
 
 def category_lists_from_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every dump page id with its title and its sorted category names from the link table."""
     pages = D.first_pages(read_records(spark, root), ("title",))
     links = read_table(spark, root, "category_links", "cl_from", "cl_to")
     return C.category_lists(pages, links).select("id", "title", "categories")

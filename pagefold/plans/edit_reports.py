@@ -19,14 +19,17 @@ def _log(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def edits_per_contributor(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions, pages and first and last edit per contributor (user id, else user name)."""
     return E.per_contributor(_log(spark, root, "rev_id", "page_id", "rev_ts", "user_id", "user_name"))
 
 
 def edit_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Edits, pages, editors, bot, anonymous and hidden edits per calendar month."""
     return E.monthly_activity(_log(spark, root, "rev_id", "page_id", "rev_ts", "user_id", "user_name"))
 
 
 def page_edit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: edits, editors, bot and anonymous edits, latest revision and size, minor share."""
     return E.page_summary(
         _log(spark, root, "rev_id", "page_id", "rev_ts", "user_id", "user_name", "size_bytes", "minor")
     )
@@ -35,14 +38,17 @@ def page_edit_summary(spark: SparkSession, root: str) -> DataFrame:
 def most_edited_pages_recent(
     spark: SparkSession, root: str, as_of: str = "2024-12-31 23:59:59.999999", days: int = 30, k: int = 100
 ) -> DataFrame:
+    """The ``k`` pages with the most revisions in the ``days`` before ``as_of``."""
     return E.most_edited(_log(spark, root, "rev_id", "page_id", "title", "rev_ts", "user_name"), as_of, days, k)
 
 
 def edit_counts_from_log(spark: SparkSession, root: str, cap: int | None = None) -> DataFrame:
+    """Distinct revisions per page (optionally capped as a server would), with the current title."""
     return E.edit_counts(_log(spark, root, "rev_id", "page_id", "title", "rev_ts"), cap)
 
 
 def approx_distinct_editors_per_page(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct named editors per page (exact for small pages)."""
     return E.approx_editors(_log(spark, root, "page_id", "user_name"), rsd)
 
 
@@ -52,6 +58,7 @@ def editor_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) ->
 
 
 def category_page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct member pages per category, in total and per link type."""
     return C.page_counts(read_table(spark, root, "category_links", "cl_from", "cl_to", "cl_type"))
 
 

@@ -17,6 +17,7 @@ TOP_COLUMNS = ("project", "day", "status", "body")
 
 
 def top_list_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable stored daily top list unnested into ``(project, day, pos, title, views)``."""
     return T.list_rows(read_table(spark, root, "daily_top", *TOP_COLUMNS))
 
 
@@ -39,6 +40,7 @@ def dump_trending_report(
 
 
 def trending_in_dump_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """For every stored day and project, the top-list articles that are dump pages, in list order."""
     rows = T.list_rows(read_table(spark, root, "daily_top", *TOP_COLUMNS))
     return T.in_dump(rows, D.distinct_titles(read_records(spark, root))).select(
         "project", "day", "pos", "title", "views"
@@ -46,6 +48,7 @@ def trending_in_dump_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_days_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed article: days listed, best position, total views and whether the dump has it."""
     rows = T.list_rows(read_table(spark, root, "daily_top", *TOP_COLUMNS))
     return T.listing_stats(rows, D.distinct_titles(read_records(spark, root)))
 

@@ -21,6 +21,7 @@ WIKI_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -31,4 +32,5 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
 
 
 def table_schema(spark: SparkSession, root: str, name: str):
+    """Schema of table ``name`` below ``root``."""
     return spark.read.parquet(table_path(root, name)).schema

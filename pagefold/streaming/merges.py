@@ -47,6 +47,7 @@ def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str,
 
 
 def read_latest_responses(spark: SparkSession, out: str) -> DataFrame:
+    """Current newest-response table of :func:`merge_latest_responses`."""
     return KeyedStore(spark, f"{out}/latest", RESPONSE_KEYS, "bucket").read().select(
         "endpoint", "title", "request_id", "status", "fetched_at", "fetches"
     )
@@ -94,4 +95,5 @@ def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets:
 
 
 def read_page_index(spark: SparkSession, out: str) -> DataFrame:
+    """Current page index of :func:`merge_page_files`."""
     return KeyedStore(spark, f"{out}/index", ["id"], "bucket").read().select("id", "title", "timestamp", "file", "pos")
