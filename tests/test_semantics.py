@@ -306,3 +306,38 @@ def test_model_factory_failure_fails_the_job(spark):
     titles = spark.createDataFrame([("April",)], "title string")
     with pytest.raises(Exception):
         TP.classify_titles(titles, transformers_factory("no-such-model")).collect()
+
+
+def test_http_transport_retries_server_errors(monkeypatch):
+    """Made-up responses stand in for a service: one 503, then a 200; a network error stays an error."""
+    import io
+    import urllib.error
+
+    from pagefold.operators import fetch as FE
+
+    calls = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        calls.append(req.full_url)
+        if req.full_url.endswith("/down"):
+            raise urllib.error.URLError("no route")
+        if len(calls) == 1:
+            raise urllib.error.HTTPError(req.full_url, 503, "busy", {}, io.BytesIO(b"busy"))
+        return Reply(b'{"items":[]}')
+
+    monkeypatch.setattr(FE.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(FE.time, "sleep", lambda s: None)
+    transport = FE.HttpTransport("pagefold-test", retries=2)
+    answers = transport.fetch(["https://svc.test/a", "https://svc.test/down"])
+    assert answers[0] == (200, '{"items":[]}', None)
+    assert answers[1][0] is None and "URLError" in answers[1][2]
+    assert calls[:2] == ["https://svc.test/a", "https://svc.test/a"]
