@@ -437,3 +437,39 @@ SELECT id,
 FROM (SELECT id, title, rev_timestamp AS timestamp, file, pos FROM occ WHERE id IS NOT NULL)
 GROUP BY id
 """
+
+_DECODE = "replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&apos;', ''''), '&amp;', '&')"
+
+
+def _element(source: str, tag: str, numeric: bool = False) -> str:
+    """SQL for the text of ``<tag>`` in ``source``: decoded, NULL when absent."""
+    value = f"regexp_extract({source}, '<{tag}>([^<]*)</{tag}>', 1)"
+    if numeric:
+        return (
+            f"CASE WHEN regexp_matches({source}, '<{tag}>[+-]?[0-9]+</{tag}>') "
+            f"THEN TRY_CAST(regexp_extract({source}, '<{tag}>([+-]?[0-9]+)</{tag}>', 1) AS BIGINT) END"
+        )
+    return f"CASE WHEN regexp_matches({source}, '<{tag}>') THEN {_DECODE.format(x=value)} END"
+
+
+DUMP_PAGE_ROWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL) + f""",
+parts AS (
+  SELECT id, title, rev, rev_id,
+         CASE WHEN rev IS NOT NULL THEN regexp_extract(rev, '(?s)<contributor>(.*?)</contributor>', 1) END AS contributor,
+         CASE WHEN rev IS NOT NULL THEN split_part(rev, '<text', 1) END AS rev_head
+  FROM occ
+)
+SELECT id, title, rev_id,
+       {_element('rev_head', 'parentid', numeric=True)} AS parent_id,
+       {_element('rev_head', 'timestamp')} AS rev_timestamp,
+       {_element('rev_head', 'comment')} AS comment,
+       CASE WHEN contributor <> '' THEN {_element('contributor', 'username')} END AS username,
+       CASE WHEN contributor <> '' THEN {_element('contributor', 'id', numeric=True)} END AS user_id,
+       {_element('rev_head', 'model')} AS model,
+       {_element('rev_head', 'format')} AS format,
+       CASE WHEN regexp_matches(rev, '<text[^>]*/>') THEN ''
+            WHEN regexp_matches(rev, '<text[^>]*>') THEN
+              {_DECODE.format(x="regexp_extract(rev, '<text[^>]*>([^<]*)</text>', 1)")} END AS text,
+       {_element("split_part(rev, '</text>', 2)", 'sha1')} AS sha1
+FROM parts
+"""

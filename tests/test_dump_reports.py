@@ -10,6 +10,7 @@ from oracle import assert_same, duck
 
 CASES = [
     (R.dump_page_index, R.DUMP_PAGE_INDEX_SQL),
+    (R.dump_page_rows, R.DUMP_PAGE_ROWS_SQL),
     (R.dump_corrupt_pages, R.DUMP_CORRUPT_PAGES_SQL),
     (R.dump_file_inventory, R.DUMP_FILE_INVENTORY_SQL),
     (R.dump_namespace_summary, R.DUMP_NAMESPACE_SUMMARY_SQL),
