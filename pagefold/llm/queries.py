@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagefold.llm.decontamination import leaked_items
+from pagefold.llm.exact_duplicates import exact_duplicates
+from pagefold.llm.mixing import repetitions
 from pagefold.llm.near_duplicates import Linking, near_duplicates
+from pagefold.llm.resharding import reshard, size_of, write_shards
+from pagefold.llm.toxicity import fit_chain, score
+from pagefold.llm.url_rules import judge_urls
+from pagefold.session import run_folder
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,3 +22,59 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near copies: word pairs, 80 percent in common, smallest id kept."""
     return near_duplicates(_documents(spark, sf_dir), Linking(shingle_words=2))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probabilities by a chain fitted on the labelled ones, and whether it is toxic."""
+    docs = _documents(spark, sf_dir)
+    return score(docs, fit_chain(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold which items of the benchmark."""
+    return leaked_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def resharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents of 40 hashed shards moved until row counts are equal, written as shards and read back."""
+    docs = _documents(spark, sf_dir)
+    folder = run_folder(spark, "shards")
+    write_shards(reshard(docs, 40, F.pmod(F.xxhash64("doc_id"), F.lit(40))), folder)
+    text = F.col("text")
+    schema = "doc_id bigint, text string, slot bigint, shard int"
+    return spark.read.schema(schema).parquet(folder).select(
+        "doc_id",
+        size_of(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are equal but for case, and which of them stays."""
+    return exact_duplicates(_documents(spark, sf_dir))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a mix of one and a half times all words takes of every document."""
+    return repetitions(_documents(spark, sf_dir)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+#: Allowed and blocked parts of the crawl.
+CRAWL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which crawled pages the URL rules allow, also through aliases."""
+    return judge_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"), CRAWL_RULES)

@@ -1,8 +1,10 @@
 """Words and shingles of whole Arrow batches as numpy arrays.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return. Texts are UTF-8, in which those bytes never occur
-inside another character. Hashes have 64 bits and do not depend on the batch.
+feed and carriage return; a term is a run of ASCII letters, digits and any
+other characters beyond ASCII, without punctuation. Texts are UTF-8, in which
+ASCII bytes never occur inside another character. Hashes have 64 bits and do
+not depend on the batch.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(WHITE_SPACE)] = False
+_IS_TERM = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 
 
@@ -77,11 +80,16 @@ def _offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], np.diff(bounds)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
+def split_terms(texts: pa.Array) -> Words:
+    """The terms of every text, with a hash each that reads A-Z as a-z."""
+    return split_words(texts, fold_case=True, inside_word=_IS_TERM)
+
+
+def split_words(texts: pa.Array, fold_case: bool = False, inside_word: np.ndarray = _IS_WORD) -> Words:
     """The words of every text, with a hash each; ``fold_case`` reads A-Z as a-z."""
     data, begins, lengths = _offsets(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = inside_word[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     cuts = begins[(lengths > 0) & (begins > 0)]
@@ -100,6 +108,16 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, start, end, mix(sums + size.astype(np.uint64)), first)
 
 
+def openings(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the words longer than ``length`` bytes, and a hash of their first ``length`` bytes."""
+    at = np.flatnonzero(words.end - words.start > length)
+    weights = mix(np.arange(length, dtype=np.uint64)) | np.uint64(1)
+    sums = np.full(len(at), length << 32, dtype=np.uint64)
+    for k in range(length):
+        sums += _VALUES[True][words.data[words.start[at] + k]] * weights[k]
+    return at, mix(sums)
+
+
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``n`` words, and ``first`` for them: as ``Words.first``."""
     total = len(words.hashes) - n + 1
@@ -135,3 +153,26 @@ def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     new[1:] = hashes[1:] != hashes[:-1]
     new[first[:-1][np.diff(first) > 0]] = True
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
+
+
+class HashSet:
+    """Membership of many hashes in a fixed set; a small table rules most of them out first."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.unique(hashes)
+        self._seen = np.zeros(1 << 20, dtype=bool)
+        self._seen[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of ``hashes`` that are in the set, and their index in ``self.hashes``."""
+        at = np.flatnonzero(self._seen[(hashes >> np.uint64(44)).astype(np.int64)])
+        if not len(at):
+            return at, at
+        index = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        same = self.hashes[index] == hashes[at]
+        return at[same], index[same]
+
+
+def owners(first: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The text that each position belongs to, given ``first`` as in ``Words.first``."""
+    return np.searchsorted(first, at, side="right") - 1
