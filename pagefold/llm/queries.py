@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pagefold.llm.decontamination import leaked_items
 from pagefold.llm.exact_duplicates import exact_duplicates
+from pagefold.llm.html_text import extract_text
+from pagefold.llm.licenses import license_notices
 from pagefold.llm.mixing import repetitions
 from pagefold.llm.near_duplicates import Linking, near_duplicates
 from pagefold.llm.resharding import reshard, size_of, write_shards
@@ -78,3 +80,13 @@ CRAWL_RULES = (
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which crawled pages the URL rules allow, also through aliases."""
     return judge_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"), CRAWL_RULES)
+
+
+def license_families(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices of all documents, with the family of each."""
+    return license_notices(_documents(spark, sf_dir))
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
