@@ -13,6 +13,8 @@ DataFrame functions only, by looking weights up at the hashes of words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -64,7 +66,23 @@ OTHERS = (
 )
 
 #: What every notice above has somewhere; text without it is not scored.
-TELLING = "licen|copyright|reserved|public domain|apache|gnu|gpl|bsd|mpl|spdx|mozilla|creative commons|cc0|cc by|notice"
+TELLING = (
+    "licen",
+    "copyright",
+    "reserved",
+    "public domain",
+    "apache",
+    "gnu",
+    "gpl",
+    "bsd",
+    "mpl",
+    "spdx",
+    "mozilla",
+    "creative commons",
+    "cc0",
+    "cc by",
+    "notice",
+)
 
 #: Text that has words of notices but is none; made up.
 ORDINARY = (
@@ -99,6 +117,11 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), "[^a-z0-9]+")
 
 
+def _told(text: Column) -> Column:
+    """Whether the text has a telling word, whatever its case."""
+    return reduce(or_, (F.lower(text).contains(word) for word in TELLING))
+
+
 def _place(words: Column) -> Column:
     return F.pmod(F.xxhash64(words), F.lit(PLACES)).cast("int")
 
@@ -172,7 +195,7 @@ def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifie
         .orderBy("order", "text")
         .limit(background)
         .select("family", "text", F.lit(False).alias("name_only"))
-        .where(~F.lower("text").rlike(TELLING))
+        .where(~_told(F.col("text")))
     )
     examples = docs.sparkSession.createDataFrame(_examples(), "family string, text string, name_only boolean").union(sample)
     rows = examples.select("family", "name_only", _places(F.col("text")).alias("places")).collect()
@@ -234,10 +257,10 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
         lambda line, k: F.struct(
             k.alias("paragraph"),
             line.alias("notice"),
-            F.when(F.lower(line).rlike(TELLING), _notice_score(line, model.notice)).alias("score"),
+            F.when(_told(line), _notice_score(line, model.notice)).alias("score"),
         ),
     )
-    told = docs.where(F.lower("text").rlike(TELLING))
+    told = docs.where(_told(F.col("text")))
     found = told.select("doc_id", F.inline(F.filter(lines, lambda line: line["score"] > 0)))
     words = found.withColumn("words", _words(F.col("notice"))).withColumn("places", _places(F.col("notice")))
     scores = [
