@@ -11,6 +11,7 @@ from pagefold.llm.html_text import extract_text
 from pagefold.llm.licenses import license_notices
 from pagefold.llm.mixing import repetitions
 from pagefold.llm.near_duplicates import Linking, near_duplicates
+from pagefold.llm.repeated_spans import remove_repeated_spans
 from pagefold.llm.resharding import reshard, size_of, write_shards
 from pagefold.llm.toxicity import fit_chain, score
 from pagefold.llm.url_rules import judge_urls
@@ -90,3 +91,8 @@ def license_families(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every crawled page."""
     return extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier one has."""
+    return remove_repeated_spans(_documents(spark, sf_dir)).drop("kept")
