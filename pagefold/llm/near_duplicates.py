@@ -172,19 +172,19 @@ BLOCK = 1024
 
 
 def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> DataFrame:
-    """Pairs from different components that share a bucket and whose signatures are close.
+    """Pairs from different components that share a bucket and whose sizes and signatures are close.
 
     A bucket of ``n`` members is dealt over pairs of blocks, so that no group
-    holds more than two blocks. The estimate may be five standard deviations
-    short of the limit. ``nearest_only``: of each member, the closest partner
-    in each other component.
+    holds more than two blocks. The estimate may be four standard deviations
+    short of the limit. ``nearest_only``: of each member, just the closest
+    partner.
     """
     share = linking.percent / 100
-    least = share - 5 * (share * (1 - share) / linking.slots) ** 0.5
+    least = share - 4 * (share * (1 - share) / linking.slots) ** 0.5
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_numpy()
-        parts = group.column("component").to_numpy()
+        parts, sizes = group.column("component").to_numpy(), group.column("n").to_numpy()
         blocks, (i, j) = group.column("block").to_numpy(), (group.column(k)[0].as_py() for k in ("i", "j"))
         slots = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in group.column("slots").combine_chunks()])
         found = []
@@ -192,19 +192,20 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
         others = rows if i == j else np.flatnonzero(blocks == j)
         for r in rows if len(set(parts.tolist())) > 1 else ():
             rest = others[parts[others] != parts[r]]
+            smaller, larger = np.minimum(sizes[rest], sizes[r]), np.maximum(sizes[rest], sizes[r])
+            rest = rest[100 * smaller >= linking.percent * larger]
             same = (slots[rest] == slots[r]).mean(axis=1)
             rest, same = rest[same >= least], same[same >= least]
             if nearest_only:
-                order = np.lexsort((ids[rest], -same, parts[rest]))
-                rest = rest[order][np.unique(parts[rest][order], return_index=True)[1]]
+                rest = rest[np.lexsort((ids[rest], -same))[:1]]
             found += [(min(ids[r], ids[o]), max(ids[r], ids[o])) for o in rest]
         found = np.array(sorted(set(found)), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     counts = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    n_blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("int")
+    n_blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
     dealt = (
         members.join(counts.where("low < high"), "band")
         .withColumn("blocks", n_blocks)
@@ -217,6 +218,7 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
             "block",
             "id",
             "component",
+            "n",
             "slots",
         )
     )
@@ -261,7 +263,7 @@ def near_duplicates(
     candidates = members.select("id").distinct()
     sets = saved(_sets(texts.join(candidates, "id", "left_semi"), linking), "shingle-sets").dropDuplicates(["id"])
     links = saved(_confirmed(nearest, sets, linking), "links")
-    slots = named.select("id", "slots").join(candidates, "id", "left_semi").dropDuplicates(["id"])
+    slots = named.select("id", "n", "slots").join(candidates, "id", "left_semi").dropDuplicates(["id"])
     for nearest_only in (True, False):
         grouped = _in_components(slots, links)
         pairs = _open_pairs(members.select("id", "band").join(grouped, "id"), linking, nearest_only)

@@ -38,17 +38,6 @@ def _unpacked(data: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(">u8").reshape(-1).astype(np.uint64)
 
 
-def _rows_by_doc(docs: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    """One row for each document, with its edges."""
-    order = np.argsort(docs, kind="stable")
-    docs, edges = docs[order], edges[order]
-    starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    parts = [part.tobytes() for part in np.split(edges, starts[1:])] if len(docs) else []
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[starts], pa.int64()), pa.array(parts, pa.binary())], names=["doc", "edges"]
-    )
-
-
 def _later(edges: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort entries by edge and document; also which start an edge, and which have a smaller document before them."""
     order = np.lexsort((docs, edges))
@@ -60,7 +49,7 @@ def _later(edges: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def repeated_edges(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc, edges)``: hashes of the edges that a document with a smaller id has too."""
+    """``(doc, edge)``: hashes of the edges that a document with a smaller id has too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = -(-size // RANGE_BYTES) or 1
 
@@ -91,14 +80,14 @@ def repeated_edges(docs: DataFrame, words: int) -> DataFrame:
         if not group.column("decided")[0].as_py():
             (edges, owners), _, later = _later(edges, owners)
             edges, owners = edges[later], owners.view(np.int64)[later]
-        return pa.Table.from_batches([_rows_by_doc(owners, edges)])
+        return pa.table({"doc": owners, "edge": edges.view(np.int64)})
 
     sent = (
         docs.where("doc_id IS NOT NULL")
         .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
         .mapInArrow(send, "range int, decided boolean, edges binary, docs binary")
     )
-    return sent.groupBy("range").applyInArrow(compare, "doc bigint, edges binary")
+    return sent.groupBy("range").applyInArrow(compare, "doc bigint, edge bigint")
 
 
 def remove_repeated_spans(docs: DataFrame, words: int = 13) -> DataFrame:
@@ -126,7 +115,7 @@ def remove_repeated_spans(docs: DataFrame, words: int = 13) -> DataFrame:
                     own, spans = bytes(text).split(), []
                     n_words, kept = len(own), own
                     if repeated.is_valid and len(repeated):
-                        edges = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in repeated.values])
+                        edges = repeated.values.to_numpy().view(np.uint64)
                         at = np.flatnonzero(np.isin(hashes[first[d] : first[d + 1]], edges))
                         starts = at[np.concatenate([[True], np.diff(at) > words])]
                         ends = at[np.concatenate([np.diff(at) > words, [True]])] + words
@@ -147,7 +136,7 @@ def remove_repeated_spans(docs: DataFrame, words: int = 13) -> DataFrame:
                     names=["doc_id", "n_words", "n_removed", "kept_sha256", "spans", "kept"],
                 )
 
-    repeated = repeated_edges(docs, words).groupBy("doc").agg(F.collect_list("edges").alias("edges"))
+    repeated = repeated_edges(docs, words).groupBy("doc").agg(F.collect_list("edge").alias("edges"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return (
         texts.join(repeated, F.col("doc_id") == F.col("doc"), "left")
