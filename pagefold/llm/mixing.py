@@ -22,7 +22,7 @@ class Mix:
     seed: int = 17
 
     #: Documents of a source that are drawn from in one group.
-    group: int = 50_000
+    group: int = 5_000
 
 
 def word_count(text: Column) -> Column:
