@@ -53,3 +53,13 @@ def percent_encode(s: Column) -> Column:
     enc = F.replace(enc, F.lit("+"), F.lit("%20"))
     enc = F.replace(enc, F.lit("*"), F.lit("%2A"))
     return F.replace(enc, F.lit("%7E"), F.lit("~"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def utc_timestamp(text: Column) -> Column:
+    """A date or local time as text, read as UTC."""
+    return F.to_timestamp(F.concat(text, F.when(F.length(text) > 10, "Z").otherwise(" 00:00:00Z")))

@@ -263,8 +263,8 @@ def greedy_reference(sizes, max_bytes: int) -> list[int]:
 
 
 def file_key(file_col):
-    """A folder-safe name for a dump file (path separators and odd characters become '_')."""
-    return F.regexp_replace(file_col, r"[^A-Za-z0-9._-]", "_")
+    """A folder-safe name for a dump file, different for every file: its percent-encoded path."""
+    return F.url_encode(file_col)
 
 
 def write_chunks(assigned: DataFrame, out: str, codec: str = "bzip2") -> None:
@@ -276,7 +276,7 @@ def write_chunks(assigned: DataFrame, out: str, codec: str = "bzip2") -> None:
     """
     rows = assigned.select(
         file_key(F.col("file")).alias("file_key"),
-        F.lpad(F.col("chunk").cast("string"), 6, "0").alias("chunk"),
+        F.format_string("%06d", F.col("chunk")).alias("chunk"),
         "pos",
         "page_text",
     )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagefold.operators.approx import distinct_estimate
+from pagefold.functions.text import utc_date, utc_timestamp
 
 LATEST = ("rev_ts", "rev_id")
 
@@ -80,7 +80,7 @@ def _activity_aggs() -> list[Column]:
 def monthly_activity(log: DataFrame) -> DataFrame:
     """Edits, pages, editors, bot, anonymous and hidden edits per calendar month (UTC)."""
     revs = distinct_revisions(log, "page_id", "rev_ts", "user_id", "user_name")
-    month = F.trunc(F.to_date("rev_ts"), "month").alias("month")
+    month = F.trunc(utc_date(F.col("rev_ts")), "month").alias("month")
     aggs = _activity_aggs()
     return revs.groupBy(month).agg(
         aggs[0],
@@ -113,8 +113,8 @@ def most_edited(log: DataFrame, as_of: dt.datetime | str, days: int = 30, k: int
     The ranking is a global top-k (per-partition top-k, then a merge of at most
     k rows per partition), not a full sort.
     """
-    end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
+    end = utc_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
+    start = end - F.make_dt_interval(F.lit(0), F.lit(24 * days))
     window_revs = distinct_revisions(
         log.where((F.col("rev_ts") > start) & (F.col("rev_ts") <= end)), "page_id", "title", "rev_ts", "user_name"
     )
@@ -164,9 +164,9 @@ def sessions(log: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     ).select("user_name", "session_start", "session_end", "edits", "pages")
 
 
-def approx_editors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named editors per page (HyperLogLog++, exact for small pages).
+def distinct_editors(log: DataFrame) -> DataFrame:
+    """Distinct named editors per page: distinct pairs first, then a count.
 
     Every page present appears, with 0 when it has only hidden edits.
     """
-    return distinct_estimate(log, ["page_id"], "user_name", "editors_estimate", rsd)
+    return log.groupBy("page_id").agg(F.count_distinct("user_name").cast("double").alias("editors_estimate"))

@@ -2,8 +2,8 @@
 
 Requests are ``(endpoint, title, url)`` rows. A *transport* answers a batch
 of URLs with ``(status, body, error)`` triples: :class:`HttpTransport` calls
-the services, :class:`ReplayTransport` answers from previously stored
-responses. Transports are built once per task by a factory, work on Arrow
+the services. :func:`fetch_replayed` looks requests up in stored responses
+instead. Transports are built once per task by a factory, work on Arrow
 batches, and never see more than their task's rows.
 
 Calls are side effects that Spark may repeat on a retry, so the result is
@@ -12,6 +12,7 @@ written to Parquet once and every metric is computed from the stored table.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from pagefold.session import ship_package
 
 RESPONSE_SCHEMA = "endpoint string, title string, url string, status int, body string, error string"
-ARCHIVE_COLUMNS = ("url", "status", "body", "error", "fetched_at", "request_id")
 
 
 class HttpTransport:
@@ -46,13 +46,13 @@ class HttpTransport:
         if wait > 0:
             time.sleep(wait)
         self._last = time.monotonic()
-        req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
+            req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", errors="replace"), None
-        except (urllib.error.URLError, OSError) as exc:
+        except (http.client.HTTPException, OSError, ValueError) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
     def fetch(self, urls: list[str]) -> list[tuple[int | None, str | None, str | None]]:
@@ -68,23 +68,6 @@ class HttpTransport:
         return out
 
 
-class ReplayTransport:
-    """Answers from stored responses: the newest one per URL; unknown URLs get 404."""
-
-    def __init__(self, archive: pd.DataFrame):
-        if len(archive):
-            newest = archive.sort_values(["fetched_at", "request_id"]).drop_duplicates("url", keep="last")
-            self.answers = {
-                row.url: (None if pd.isna(row.status) else int(row.status), row.body, row.error)
-                for row in newest.itertuples(index=False)
-            }
-        else:
-            self.answers = {}
-
-    def fetch(self, urls: list[str]) -> list[tuple[int | None, str | None, str | None]]:
-        return [self.answers.get(u, (404, None, "not in archive")) for u in urls]
-
-
 def _answer(transport, pdf: pd.DataFrame) -> pd.DataFrame:
     answers = transport.fetch(pdf["url"].tolist()) if len(pdf) else []
     return pd.DataFrame(
@@ -102,12 +85,13 @@ def _answer(transport, pdf: pd.DataFrame) -> pd.DataFrame:
 def fetch(requests: DataFrame, transport_factory: Callable[[], object], partitions: int | None = None) -> DataFrame:
     """Responses for every distinct request, from one transport per task.
 
-    ``partitions`` bounds the number of concurrent callers.
+    ``partitions`` bounds the number of concurrent callers; by default there are
+    as many as shuffle partitions.
     """
     ship_package(requests.sparkSession)
     distinct = requests.select("endpoint", "title", "url").dropDuplicates(["url", "endpoint", "title"])
-    if partitions:
-        distinct = distinct.repartition(partitions, "url")
+    partitions = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.repartition(partitions, "url")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = None
@@ -119,18 +103,22 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], object], partitio
     return distinct.mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def fetch_replayed(requests: DataFrame, archive: DataFrame, buckets: int = 64) -> DataFrame:
-    """Responses for every distinct request, replayed from an archive of stored responses.
-
-    Requests and archive rows meet in hash buckets of the URL (a co-grouped
-    shuffle), so each task builds a replay transport from its bucket only.
-    """
-    ship_package(requests.sparkSession)
-    bucket = F.pmod(F.hash("url"), F.lit(buckets)).alias("bucket")
-    reqs = requests.select("endpoint", "title", "url").dropDuplicates(["url", "endpoint", "title"]).select("*", bucket)
-    arch = archive.select(*ARCHIVE_COLUMNS).select("*", bucket)
-
-    def run(reqs_pdf: pd.DataFrame, arch_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _answer(ReplayTransport(arch_pdf), reqs_pdf)
-
-    return reqs.groupBy("bucket").cogroup(arch.groupBy("bucket")).applyInPandas(run, RESPONSE_SCHEMA)
+def fetch_replayed(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """For every distinct request, the newest stored response to its URL; 404 if there is none."""
+    newest = archive.groupBy("url").agg(
+        F.max_by(F.struct("status", "body", "error"), F.struct("fetched_at", "request_id")).alias("answer")
+    )
+    known = F.col("answer").isNotNull()
+    return (
+        requests.select("endpoint", "title", "url")
+        .dropDuplicates(["url", "endpoint", "title"])
+        .join(newest, "url", "left")
+        .select(
+            "endpoint",
+            "title",
+            "url",
+            F.when(known, F.col("answer.status")).otherwise(404).alias("status"),
+            "answer.body",
+            F.when(known, F.col("answer.error")).otherwise("not in archive").alias("error"),
+        )
+    )

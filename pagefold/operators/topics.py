@@ -9,6 +9,7 @@ fails the job: there is no silent fallback to another scorer.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -90,29 +91,32 @@ def classify_titles(
     labels = tuple(labels)
     ship_package(titles.sparkSession)
     distinct = titles.select("title").distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
+    partitions = partitions or int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.repartition(partitions)
     scored = distinct.mapInPandas(_score_partition(scorer_factory, labels), SCORE_SCHEMA)
     return titles.select("title").join(scored, "title", "left")
 
 
-def write_categorized(df: DataFrame, out: str, mode: str = "errorifexists") -> None:
+def write_categorized(df: DataFrame, out: str) -> None:
     """Write ``title||category`` CSV files to ``out`` that read back unchanged.
 
-    ``mode="overwrite"`` replaces an existing folder, as a nightly export
-    would; the default refuses to touch a folder that already exists.
+    Each call writes a folder ``run=<time>`` of its own, so a nightly export
+    replaces the last one for readers without deleting anything.
     """
-    writer = df.select("title", "category").write.mode(mode)
+    writer = df.select("title", "category").write
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
-    writer.csv(out)
+    writer.csv(f"{out}/run={time.time_ns()}")
 
 
 def read_categorized(spark: SparkSession, out: str) -> DataFrame:
-    reader = spark.read.schema("title string, category string")
+    """The newest files that :func:`write_categorized` wrote to ``out``."""
+    reader = spark.read.schema("title string, category string, run bigint")
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(out)
+    rows = reader.csv(out)
+    newest = max(int(name.rpartition("run=")[2].partition("/")[0]) for name in rows.inputFiles())
+    return rows.where(F.col("run") == newest).drop("run")
 
 
 def nonempty(titles: DataFrame) -> DataFrame:

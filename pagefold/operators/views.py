@@ -125,10 +125,11 @@ def spikes(
     window: int = 28,
     factor: float = 5.0,
     min_views: int = 100,
-    first_day: str = "2024-01-29",
+    since: str = "2024-01-01",
 ) -> DataFrame:
     """Article-days whose views reach ``factor`` times the mean of the previous ``window`` days.
 
+    The data starts on ``since``, so the first ``window`` days are not judged.
     Days without rows count as 0 views. The baseline comes from a RANGE frame
     over the day number, so missing days need no filler rows, and each window
     partition is one article.
@@ -145,7 +146,7 @@ def spikes(
     # over all its days first and the eligibility filters come after.
     scored = days.withColumn("baseline", base.cast("double"))
     return scored.where(
-        (F.col("day") >= F.lit(first_day).cast("date"))
+        (F.col("day") >= F.date_add(F.lit(since).cast("date"), window))
         & (F.col("views") >= min_views)
         & (F.col("views") >= F.col("baseline") * factor)
     ).select("project", "title", "day", "views", "baseline")

@@ -38,16 +38,22 @@ def dump_page_index(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or run_folder(spark, "page_index")
     records = read_records(spark, root)
     D.index_and_quarantine(records).write.mode("errorifexists").partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=index").select("id", "title", "timestamp")
+    return _read_kind(spark, out, "index").select("id", "title", "timestamp")
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined records ``(file, pos, reason)`` written by :func:`dump_page_index`."""
-    return spark.read.parquet(f"{out}/kind=quarantine").select("file", "pos", "reason")
+    return _read_kind(spark, out, "quarantine").select("file", "pos", "reason")
+
+
+def _read_kind(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """Rows of one kind written by :func:`dump_page_index`; none if the dump has none."""
+    schema = "file string, pos bigint, id bigint, title string, timestamp string, reason string, kind string"
+    return spark.read.schema(schema).parquet(out).where(F.col("kind") == kind)
 
 
 def page_index_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the dump files one at a time, in name order, into the page index keyed by id."""
+    """Merge the dump files into the page index keyed by id."""
     out = out or run_folder(spark, "page_index_upsert")
     return merge_page_files(spark, read_records(spark, root), out)
 

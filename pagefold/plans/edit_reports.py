@@ -47,9 +47,9 @@ def edit_counts_from_log(spark: SparkSession, root: str, cap: int | None = None)
     return E.edit_counts(_log(spark, root, "rev_id", "page_id", "title", "rev_ts"), cap)
 
 
-def approx_distinct_editors_per_page(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named editors per page (exact for small pages)."""
-    return E.approx_editors(_log(spark, root, "page_id", "user_name"), rsd)
+def approx_distinct_editors_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct named editors per page, counted exactly."""
+    return E.distinct_editors(_log(spark, root, "page_id", "user_name"))
 
 
 def editor_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
@@ -85,8 +85,8 @@ def category_edit_activity(spark: SparkSession, root: str) -> DataFrame:
     """
     revs = E.distinct_revisions(
         _log(spark, root, "rev_id", "page_id", "rev_ts", "user_name").where(
-            (F.col("rev_ts") >= F.lit("2024-01-01 00:00:00").cast("timestamp"))
-            & (F.col("rev_ts") < F.lit("2025-01-01 00:00:00").cast("timestamp"))
+            (F.col("rev_ts") >= F.lit("2024-01-01 00:00:00Z").cast("timestamp"))
+            & (F.col("rev_ts") < F.lit("2025-01-01 00:00:00Z").cast("timestamp"))
         ),
         "page_id",
         "user_name",

@@ -2,7 +2,7 @@
 
 :func:`read_dump_files` turns a glob of (bzip2) XML dump files into the record
 table ``(file, pos, page_xml)``. It reads with the text source split at
-``</page>``, which splits a compressed file across tasks; the XML file source
+page ends, which splits a compressed file across tasks; the XML file source
 would read each file in one task and loses pages of chunks without a root
 element. Positions are numbered without one task per file: record counts per
 input split are summed into split offsets over the small table of splits.
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from pagefold.sources.tables import read_table
 
-SEPARATOR = "</page>"
+PAGE_END = "</page>"
+
+#: Files are split before the last character of a page end. It then opens the next
+#: piece, which shows that the page before was complete even at the end of a file.
+SEPARATOR = PAGE_END[:-1]
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +28,7 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_records(raw: DataFrame) -> DataFrame:
-    """Records ``(file, pos, page_xml)`` from text split at ``</page>``.
+    """Records ``(file, pos, page_xml)`` from text split at ``SEPARATOR``.
 
     ``raw`` has ``file``, ``block_start`` (the input split), ``seq`` (a
     ``monotonically_increasing_id`` taken right at the scan, so it follows file
@@ -32,7 +36,7 @@ def number_records(raw: DataFrame) -> DataFrame:
     offsets over the small table of splits, so no file is numbered in one task.
     Each record ends with ``</page>`` except the last one of a file, which is
     kept as it is: the trailer after the last page, or a page cut off by a
-    truncated file.
+    truncated file. Nothing is left after a file that ends at ``</page>``.
     """
     splits = raw.groupBy("file", "block_start").agg(F.min("seq").alias("seq0"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,13 +46,13 @@ def number_records(raw: DataFrame) -> DataFrame:
     numbered = raw.join(splits, ["file", "block_start"]).select(
         "file",
         (F.col("offset") + F.col("seq") - F.col("seq0")).alias("pos"),
-        "value",
+        F.regexp_replace("value", "^>", "").alias("value"),
         "last_pos",
     )
     closed = F.when(F.col("pos") == F.col("last_pos"), F.col("value")).otherwise(
-        F.concat(F.col("value"), F.lit(SEPARATOR))
+        F.concat(F.col("value"), F.lit(PAGE_END))
     )
-    return numbered.select("file", "pos", closed.alias("page_xml"))
+    return numbered.where("pos < last_pos OR value != ''").select("file", "pos", closed.alias("page_xml"))
 
 
 def with_scan_columns(lines: DataFrame) -> DataFrame:

@@ -48,26 +48,27 @@ def merge_latest_responses(spark: SparkSession, responses: DataFrame, out: str,
 
 def read_latest_responses(spark: SparkSession, out: str) -> DataFrame:
     """Current newest-response table of :func:`merge_latest_responses`."""
-    return KeyedStore(spark, f"{out}/latest", RESPONSE_KEYS, "bucket").read().select(
-        "endpoint", "title", "request_id", "status", "fetched_at", "fetches"
+    return KeyedStore(spark, f"{out}/latest", RESPONSE_KEYS, "bucket").table(
+        "endpoint string, title string, request_id bigint, status int, fetched_at timestamp, fetches bigint"
     )
 
 
-def merge_page_file(spark: SparkSession, records: DataFrame, file: str, out: str, buckets: int = 16) -> bool:
-    """Merge one dump file's records into the page index keyed by page id.
+def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets: int = 16) -> DataFrame:
+    """Merge all files of ``records`` that were not merged before into the page index keyed by page id.
 
     The newest occurrence per id wins: greatest revision timestamp (string
     order, NULL lowest), then the later file, then the larger position. That
-    rule does not depend on merge order, so re-merging is harmless; merged
-    file names are recorded in ``<out>/merged`` and a recorded file is
-    skipped. Returns whether the file was merged now.
+    rule does not depend on merge order, so all new files are merged in one
+    pass, and merging one again is harmless. Their names are then recorded in
+    ``<out>/merged``. Returns the index table.
     """
     merged_log = f"{out}/merged"
+    files = records.select("file").distinct()
     if path_exists(spark, merged_log):
-        done = spark.read.parquet(merged_log).where(F.col("file") == file).limit(1).count() > 0
-        if done:
-            return False
-    occ = D.page_index(records.where(F.col("file") == file)).where(F.col("id").isNotNull())
+        done = spark.read.schema("file string").parquet(merged_log)
+        files = files.join(done, "file", "left_anti")
+    files = files.checkpoint()
+    occ = D.page_index(records.join(files, "file", "left_semi")).where(F.col("id").isNotNull())
     rows = occ.select(
         "id",
         "title",
@@ -78,22 +79,12 @@ def merge_page_file(spark: SparkSession, records: DataFrame, file: str, out: str
     ).withColumn("_has_ts", F.col("timestamp").isNotNull())
     order = ["_has_ts", "timestamp", "file", "pos"]
     KeyedStore(spark, f"{out}/index", ["id"], "bucket").upsert(rows, latest_per_key(["id"], order))
-    spark.createDataFrame([(file,)], "file string").write.mode("append").parquet(merged_log)
-    return True
-
-
-def merge_page_files(spark: SparkSession, records: DataFrame, out: str, buckets: int = 16) -> DataFrame:
-    """Merge every file of ``records`` in ascending name order; returns the index table.
-
-    Only the list of file names reaches the driver; each merge is a Spark job
-    over one file's records and the index buckets they touch.
-    """
-    files = [r[0] for r in records.select("file").distinct().orderBy("file").collect()]
-    for name in files:
-        merge_page_file(spark, records, name, out, buckets)
+    files.write.mode("append").parquet(merged_log)
     return read_page_index(spark, out)
 
 
 def read_page_index(spark: SparkSession, out: str) -> DataFrame:
     """Current page index of :func:`merge_page_files`."""
-    return KeyedStore(spark, f"{out}/index", ["id"], "bucket").read().select("id", "title", "timestamp", "file", "pos")
+    return KeyedStore(spark, f"{out}/index", ["id"], "bucket").table(
+        "id bigint, title string, timestamp string, file string, pos bigint"
+    )

@@ -8,6 +8,8 @@ from pagefold.plans import dump_reports, response_reports
 from pagefold.sources.dump import read_records
 from pagefold.sources.tables import read_table
 from pagefold.streaming import merges
+from pagefold.streaming.jobs import RECORD_SCHEMA
+from pagefold.streaming.store import KeyedStore, latest_per_key
 
 from oracle import assert_same, duck, rows
 
@@ -25,15 +27,29 @@ def test_page_index_remerge_and_reverse_order(spark, medium, scratch):
     files = sorted(r[0] for r in records.select("file").distinct().collect())
     forward = merges.merge_page_files(spark, records, f"{scratch}/a")
     before = _snapshot(forward)
-    # A file recorded as merged is skipped; merging again changes nothing.
-    assert merges.merge_page_file(spark, records, files[0], f"{scratch}/a") is False
-    assert _snapshot(merges.read_page_index(spark, f"{scratch}/a")) == before
+    # Files recorded as merged are skipped; merging again changes nothing.
+    assert _snapshot(merges.merge_page_files(spark, records, f"{scratch}/a")) == before
     # The winner rule does not depend on the order files arrive in.
     for name in reversed(files):
-        merges.merge_page_file(spark, records, name, f"{scratch}/b")
+        merges.merge_page_files(spark, records.where(F.col("file") == name), f"{scratch}/b")
     assert _snapshot(merges.read_page_index(spark, f"{scratch}/b")) == before
 
 
+def test_rows_survive_a_write_that_stopped_half_way(spark, scratch):
+    store = KeyedStore(spark, scratch, ["id"], "part")
+    rows = spark.range(1000).select("id", F.lit("a").alias("part"), F.lit(1).alias("n"))
+    store.upsert(rows, latest_per_key(["id"], ["n"]))
+    # Part of a version without its finishing mark, as a stopped job leaves it.
+    rows.where("id < 100").drop("n").withColumn("n", F.lit(2)).write.parquet(f"{scratch}/_part=a/_v=2")
+    store.upsert(rows.where("id >= 990").withColumn("n", F.lit(3)), latest_per_key(["id"], ["n"]))
+    assert store.read().groupBy("n").count().orderBy("n").collect() == [(1, 990), (3, 10)]
+
+
+def test_tables_without_rows_are_empty(spark, scratch):
+    records = spark.createDataFrame([("f", 0, "<page><title>A</title><id>x</id></page>")], RECORD_SCHEMA)
+    assert merges.merge_page_files(spark, records, scratch).count() == 0
+
+
 def test_latest_responses_matches_sql(spark, medium):
     assert_same(
         response_reports.latest_responses(spark, medium), duck(medium, response_reports.LATEST_RESPONSES_TABLE_SQL)
