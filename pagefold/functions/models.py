@@ -1,85 +1,77 @@
-"""Scorer factories for real zero-shot models.
+"""Title scoring with a zero-shot model that the user supplies.
 
 A scorer has ``score(titles) -> array (n titles, n labels)``; the classifier
 operator builds one per task and calls it on Arrow batches. Model libraries
-are imported inside the factory, on the executor, so the driver needs none of
-them and a missing library fails the job instead of falling back silently.
+are imported on the executor, so the driver needs none of them, and a model
+that cannot be loaded fails the job instead of falling back silently.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HYPOTHESIS = "This example is {}."
 
+#: Titles whose sentence pairs, one for each label, go through the model at a time.
+TITLES_AT_A_TIME = 64
 
-class TransformersZeroShot:
-    """The ``zero-shot-classification`` pipeline of the transformers library."""
-
-    def __init__(self, labels, model: str = "facebook/bart-large-mnli", batch_size: int = 16):
-        from transformers import pipeline
 
-        self.labels = list(labels)
-        self.pipe = pipeline("zero-shot-classification", model=model)
-        self.batch_size = batch_size
+class SentencePairScorer:
+    """Zero-shot scoring with a sentence-pair model in ONNX form.
 
-    def score(self, titles: list[str]) -> np.ndarray:
-        results = self.pipe(list(titles), candidate_labels=self.labels, batch_size=self.batch_size)
-        if isinstance(results, dict):
-            results = [results]
-        out = np.zeros((len(titles), len(self.labels)))
-        position = {label: i for i, label in enumerate(self.labels)}
-        for row, result in enumerate(results):
-            for label, value in zip(result["labels"], result["scores"]):
-                out[row, position[label]] = value
-        return out
-
-
-class OnnxNliZeroShot:
-    """Zero-shot scoring with an NLI model exported to ONNX.
-
-    Each (title, "This example is <label>.") pair is scored by the model; the
-    entailment logits of a title's pairs are turned into a softmax over the
-    labels, as the zero-shot pipeline does for single-label classification.
+    The model says how far a title entails "This example is <label>."; a
+    softmax over a title's labels turns these logits into its scores.
     """
 
-    def __init__(self, labels, model_path: str, tokenizer_path: str, entailment_index: int = 2, max_length: int = 128):
+    def __init__(self, labels, model: bytes, tokenizer: bytes, entailment: int = 2, max_length: int = 128):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        self.labels = list(labels)
-        self.session = onnxruntime.InferenceSession(model_path)
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # a task has one core
+        self.session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        self.inputs = {i.name for i in self.session.get_inputs()}
+        self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.tokenizer.enable_truncation(max_length)
         self.tokenizer.enable_padding()
-        self.entailment = entailment_index
-        self.inputs = {i.name for i in self.session.get_inputs()}
+        self.hypotheses = [HYPOTHESIS.format(label) for label in labels]
+        self.entailment = entailment
 
     def score(self, titles: list[str]) -> np.ndarray:
-        pairs = [(t, HYPOTHESIS.format(label)) for t in titles for label in self.labels]
-        enc = self.tokenizer.encode_batch(pairs)
-        feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
-        if "attention_mask" in self.inputs:
-            feed["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        logits = self.session.run(None, feed)[0][:, self.entailment].reshape(len(titles), len(self.labels))
-        logits = logits - logits.max(axis=1, keepdims=True)
-        weights = np.exp(logits)
+        parts = [titles[k : k + TITLES_AT_A_TIME] for k in range(0, len(titles), TITLES_AT_A_TIME)]
+        return np.concatenate([self._score(part) for part in parts])
+
+    def _score(self, titles: list[str]) -> np.ndarray:
+        pairs = self.tokenizer.encode_batch([(t, h) for t in titles for h in self.hypotheses])
+        arrays = {
+            "input_ids": [p.ids for p in pairs],
+            "attention_mask": [p.attention_mask for p in pairs],
+            "token_type_ids": [p.type_ids for p in pairs],
+        }
+        feed = {name: np.array(rows, dtype=np.int64) for name, rows in arrays.items() if name in self.inputs}
+        logits = self.session.run(None, feed)[0][:, self.entailment].reshape(len(titles), -1).astype("float64")
+        weights = np.exp(logits - logits.max(axis=1, keepdims=True))
         return weights / weights.sum(axis=1, keepdims=True)
 
 
-def transformers_factory(model: str = "facebook/bart-large-mnli"):
-    """Factory for :class:`TransformersZeroShot`, as the classifier operator expects."""
-
-    def build(labels):
-        return TransformersZeroShot(labels, model)
+def model_scorer_factory(files: DataFrame, folder: str) -> Callable:
+    """Scorer factory for the model that ``folder`` holds in a table of files ``(path, content in Base64)``.
 
-    return build
-
-
-def onnx_factory(model_path: str, tokenizer_path: str, entailment_index: int = 2):
-    """Factory for :class:`OnnxNliZeroShot`; paths must be readable on every executor."""
-
-    def build(labels):
-        return OnnxNliZeroShot(labels, model_path, tokenizer_path, entailment_index)
+    Only the model's two files are read. They are broadcast, so an executor
+    fetches them once, however many tasks it runs.
+    """
+    names = [f"{folder}/model.onnx", f"{folder}/tokenizer.json"]
+    found = files.where(F.col("path").isin(names)).select("path", F.unbase64("content").alias("content")).distinct()
+    content = {row["path"]: bytes(row["content"]) for row in found.collect()}
+    if missing := [name for name in names if name not in content]:
+        raise FileNotFoundError(f"not among the model files: {', '.join(missing)}")
+    shipped = files.sparkSession.sparkContext.broadcast([content[name] for name in names])
+
+    def build(labels) -> SentencePairScorer:
+        return SentencePairScorer(labels, *shipped.value)
 
     return build

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagefold.functions.models import model_scorer_factory
 from pagefold.functions.topics import LABELS, UNCATEGORIZED, keyword_matched, keyword_scorer_factory, keyword_topic
 from pagefold.operators import dumps as D
 from pagefold.operators import topics as TP
@@ -49,6 +50,19 @@ def classify_title_file(spark: SparkSession, root: str, out: str | None = None)
     return classify_with_model(spark, root, keyword_scorer_factory, out)
 
 
+#: Folder of the zero-shot model among the stored model files.
+MODEL_FOLDER = "topic_nli"
+
+
+def _model(spark: SparkSession, root: str) -> Callable:
+    return model_scorer_factory(read_table(spark, root, "model_files"), MODEL_FOLDER)
+
+
+def classify_titles_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Title lines classified by the stored zero-shot model, written as double-pipe CSV."""
+    return classify_with_model(spark, root, _model(spark, root), out)
+
+
 def _dump_titles(spark: SparkSession, root: str) -> DataFrame:
     return D.distinct_titles(read_records(spark, root)).where(F.col("title") != "")
 
@@ -91,23 +105,25 @@ def classifier_gold_agreement(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("share", (F.col("agree") / F.col("titles")).cast("double"))
 
 
-def model_gold_agreement(
-    spark: SparkSession, root: str, scorer_factory: Callable, partitions: int | None = None
-) -> DataFrame:
-    """Per gold label: titles, agreement of ``scorer_factory``'s top label, and the share.
-
-    Titles come from the annotation table; the scorer classifies each distinct
-    title once.
-    """
-    gold = gold_labels(read_table(spark, root, "title_topics", "title", "topic"))
-    scored = TP.classify_titles(gold.select("title"), scorer_factory, LABELS, partitions).dropDuplicates(["title"])
-    joined = gold.join(scored.select("title", "label"), "title", "left")
-    return joined.groupBy(F.col("gold").alias("label")).agg(
+def model_gold_agreement(gold: DataFrame, scorer_factory: Callable, partitions: int | None = None) -> DataFrame:
+    """Per label of ``gold`` (title, gold): titles, how many the scorer's top label agrees on, and the share."""
+    scored = TP.classify_titles(gold.select("title"), scorer_factory, LABELS, partitions).select("title", "label")
+    return gold.join(scored, "title").groupBy(F.col("gold").alias("label")).agg(
         F.count(F.lit(1)).alias("titles"),
         F.count_if(F.col("label") == F.col("gold")).alias("agree"),
     ).withColumn("share", (F.col("agree") / F.col("titles")).cast("double"))
 
 
+def classifier_model_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: how often the stored model's top topic is the annotators' majority label.
+
+    Votes of both labelling rounds count, each once however often it is stored.
+    """
+    rounds = [read_table(spark, root, name) for name in ("title_topics", "title_topic_votes")]
+    votes = rounds[0].unionByName(rounds[1]).distinct()
+    return model_gold_agreement(gold_labels(votes), _model(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL
 # The keyword rule in SQL: the first label contained in the lower-cased title,
 # else the first label; the score is 10 / (26 + 9 * matches) for a match and

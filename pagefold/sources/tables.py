@@ -8,17 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-WIKI_TABLES = (
-    "dump_pages",
-    "revision_log",
-    "daily_views",
-    "api_responses",
-    "category_links",
-    "title_lines",
-    "title_topics",
-    "daily_top",
-)
-
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` below ``root``."""
@@ -29,8 +18,3 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     """Read table ``name`` below ``root``, keeping only ``columns`` if given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def table_schema(spark: SparkSession, root: str, name: str):
-    """Schema of table ``name`` below ``root``."""
-    return spark.read.parquet(table_path(root, name)).schema

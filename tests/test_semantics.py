@@ -6,13 +6,19 @@ titles and revisions are invented, with odd rows on purpose.
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 
+import numpy as np
+import onnxruntime
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pagefold.functions import text as TX
-from pagefold.functions.topics import KeywordScorer
+from pagefold.functions.models import model_scorer_factory
+from pagefold.functions.topics import LABELS, KeywordScorer
 from pagefold.operators import chunks as K
 from pagefold.operators import dumps as D
 from pagefold.operators import edits as E
@@ -299,13 +305,64 @@ def test_view_filters_reach_the_scan(spark, medium):
     )
 
 
-def test_model_factory_failure_fails_the_job(spark):
-    """A scorer that cannot be built stops the job instead of labelling everything."""
-    from pagefold.functions.models import transformers_factory
+def _model_files(spark, *contents: bytes):
+    names = ("nli/model.onnx", "nli/tokenizer.json")
+    rows = [(name, base64.b64encode(data).decode()) for name, data in zip(names, contents)]
+    return spark.createDataFrame(rows, "path string, content string")
+
 
+def test_model_that_cannot_be_loaded_fails_the_job(spark):
+    """A scorer that cannot be built stops the job instead of labelling everything."""
     titles = spark.createDataFrame([("April",)], "title string")
-    with pytest.raises(Exception):
-        TP.classify_titles(titles, transformers_factory("no-such-model")).collect()
+    with pytest.raises(FileNotFoundError):
+        model_scorer_factory(_model_files(spark, b"no tokenizer beside it"), "nli")
+    with pytest.raises(Exception, match="PythonException|onnx|INVALID"):
+        TP.classify_titles(titles, model_scorer_factory(_model_files(spark, b"no model", b"{}"), "nli")).collect()
+
+
+def _top_topics(small, titles) -> dict[str, str]:
+    """Each title's top topic, one title at a time and without the library's scorer."""
+    files = pq.read_table(f"{small}/model_files.parquet").to_pylist()
+    content = {f["path"].rpartition("/")[2]: base64.b64decode(f["content"]) for f in files}
+    session = onnxruntime.InferenceSession(content["model.onnx"])
+    tokenizer = Tokenizer.from_str(content["tokenizer.json"].decode())
+    top = {}
+    for title in titles:
+        entailed = []
+        for label in LABELS:
+            pair = tokenizer.encode(title, f"This example is {label}.")
+            feed = {"input_ids": [pair.ids], "attention_mask": [pair.attention_mask], "token_type_ids": [pair.type_ids]}
+            logits = session.run(None, {k: np.array(v, dtype=np.int64) for k, v in feed.items()})[0]
+            entailed.append(round(float(logits[0, 2]), 4))
+        top[title] = LABELS[entailed.index(max(entailed))]
+    return top
+
+
+def test_stored_model_classifies_title_lines(spark, small):
+    from pagefold.plans import topic_reports
+
+    lines = [r["line"] for r in pq.read_table(f"{small}/title_lines.parquet").to_pylist() if r["line"]]
+    top = _top_topics(small, set(lines))
+    rows = topic_reports.classify_titles_model(spark, small).collect()
+    assert sorted((r["title"], r["category"].partition(" (")[0]) for r in rows) == sorted((t, top[t]) for t in lines)
+
+
+def test_model_agreement_counts_majority_labels_of_both_rounds(spark, small):
+    from pagefold.plans import topic_reports
+
+    votes = set()
+    for name in ("title_topics", "title_topic_votes"):
+        rows = pq.read_table(f"{small}/{name}.parquet").to_pylist()
+        votes |= {tuple(r.values()) for r in rows if r["topic"] is not None}
+    by_title = {}
+    for title, topic, *_ in votes:
+        by_title.setdefault(title, []).append(topic)
+    gold = {t: min(topics, key=lambda x: (-topics.count(x), LABELS.index(x))) for t, topics in by_title.items()}
+    top = _top_topics(small, gold)
+    want = {x: (sum(g == x for g in gold.values()), sum(g == x == top[t] for t, g in gold.items())) for x in gold.values()}
+    got = topic_reports.classifier_model_agreement(spark, small).collect()
+    assert {r["label"]: (r["titles"], r["agree"]) for r in got} == want
+    assert all(r["share"] == r["agree"] / r["titles"] for r in got)
 
 
 def test_http_transport_retries_server_errors(monkeypatch):
