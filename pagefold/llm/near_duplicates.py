@@ -89,6 +89,29 @@ def _fixed_lists(values: np.ndarray) -> pa.Array:
     )
 
 
+#: Bits of the map that says which ranges of hashes a set has shingles in.
+MAP_BITS = 2048
+
+
+def _bit_maps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set ``hashes[first[d]:first[d + 1]]``, which of ``MAP_BITS`` ranges its hashes fall in."""
+    taken = np.zeros((len(first) - 1, MAP_BITS), dtype=bool)
+    ranges = hashes >> np.uint64(64 - (MAP_BITS.bit_length() - 1))
+    taken[np.repeat(np.arange(len(taken)), np.diff(first)), ranges.astype(np.int64)] = True
+    return np.packbits(taken, axis=1)
+
+
+def most_common(maps: np.ndarray, crowded: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """How many shingles set ``one`` can have in common with each of ``others`` at most.
+
+    ``maps`` are in 64-bit words, and ``crowded`` is how many shingles each set
+    has beyond one for each of its ranges. Common shingles fall in common
+    ranges, and those beyond one for each are crowded in both sets.
+    """
+    shared = np.bitwise_count(maps[others] & maps[one]).sum(axis=1, dtype=np.int64)
+    return shared + np.minimum(crowded[others], crowded[one])
+
+
 def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Rows of bytes cut from ``data`` at ``bounds``."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
@@ -96,7 +119,7 @@ def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, linking: Linking) -> DataFrame:
-    """Per document: set size, 128-bit key of the set, slot bytes and band keys."""
+    """Per document: set size, 128-bit key of the set, slot bytes, bit map and band keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +142,14 @@ def _sketches(docs: DataFrame, linking: Linking) -> DataFrame:
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
                         _binaries(low, np.arange(part.num_rows + 1) * linking.slots),
+                        _binaries(_bit_maps(hashes, first), np.arange(part.num_rows + 1) * (MAP_BITS // 8)),
                         _fixed_lists(_band_keys(signature, linking).view(np.int64)),
                     ],
-                    names=["id", "n", "key1", "key2", "slots", "bands"],
+                    names=["id", "n", "key1", "key2", "slots", "map", "bands"],
                 )
 
     return docs.mapInArrow(
-        sketch, "id bigint, n bigint, key1 bigint, key2 bigint, slots binary, bands array<bigint>"
+        sketch, "id bigint, n bigint, key1 bigint, key2 bigint, slots binary, map binary, bands array<bigint>"
     )
 
 
@@ -176,7 +200,9 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
 
     A bucket of ``n`` members is dealt over pairs of blocks, so that no group
     holds more than two blocks. The estimate may be four standard deviations
-    short of the limit. ``nearest_only``: of each member, just the closest
+    short of the limit; bit maps then rule out most pairs that fall short of it
+    for certain, so that groups of merely related texts leave few pairs to
+    compare in full. ``nearest_only``: of each member, just the closest
     partner.
     """
     share = linking.percent / 100
@@ -187,6 +213,8 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
         parts, sizes = group.column("component").to_numpy(), group.column("n").to_numpy()
         blocks, (i, j) = group.column("block").to_numpy(), (group.column(k)[0].as_py() for k in ("i", "j"))
         slots = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in group.column("slots").combine_chunks()])
+        maps = np.stack([np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("map").combine_chunks()])
+        crowded = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
         found = []
         rows = np.flatnonzero(blocks == i)
         others = rows if i == j else np.flatnonzero(blocks == j)
@@ -196,6 +224,9 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
             rest = rest[100 * smaller >= linking.percent * larger]
             same = (slots[rest] == slots[r]).mean(axis=1)
             rest, same = rest[same >= least], same[same >= least]
+            common = most_common(maps, crowded, r, rest)
+            close = (100 + linking.percent) * common >= linking.percent * (sizes[rest] + sizes[r])
+            rest, same = rest[close], same[close]
             if nearest_only:
                 rest = rest[np.lexsort((ids[rest], -same))[:1]]
             found += [(min(ids[r], ids[o]), max(ids[r], ids[o])) for o in rest]
@@ -220,6 +251,7 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
             "component",
             "n",
             "slots",
+            "map",
         )
     )
     return dealt.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
@@ -263,7 +295,7 @@ def near_duplicates(
     candidates = members.select("id").distinct()
     sets = saved(_sets(texts.join(candidates, "id", "left_semi"), linking), "shingle-sets").dropDuplicates(["id"])
     links = saved(_confirmed(nearest, sets, linking), "links")
-    slots = named.select("id", "n", "slots").join(candidates, "id", "left_semi").dropDuplicates(["id"])
+    slots = named.select("id", "n", "slots", "map").join(candidates, "id", "left_semi").dropDuplicates(["id"])
     for nearest_only in (True, False):
         grouped = _in_components(slots, links)
         pairs = _open_pairs(members.select("id", "band").join(grouped, "id"), linking, nearest_only)
