@@ -4,7 +4,8 @@ The categories are predicted in a fixed order by linear models over the
 presence of telling terms: whole words, and the openings of longer ones, which
 find a stem in all its inflections. Each model after the first also reads the
 probabilities of the categories before it. It is trained on out-of-fold
-probabilities, which err as they will on new documents.
+probabilities, which err as they will on new documents. A model reads only the
+terms that tell its own category: others would just add noise.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.llm.text import HashSet, openings, slices, split_terms
+from pagefold.llm.text import HashSet, mix, openings, slices, split_terms
 from pagefold.session import ship_package
 
 
@@ -31,14 +33,16 @@ class Training:
     """Bounds and settings of a fit.
 
     ``rows``: labelled documents used at most, those whose ids hash lowest.
-    ``terms``: telling terms kept for each category. ``least_docs``: documents
-    a term must occur in. ``ridge``: penalty on squared weights.
+    ``least_docs``: documents a term must occur in. ``significance``: least
+    G-squared of a term against a category; chance alone reaches 15 for one term
+    in 9,000. ``ridge``: penalty on squared weights, for each term that a text
+    has on average, so that many weak terms don't fit noise.
     """
 
     categories: tuple[str, ...] = ("quality", "toxic")
     rows: int = 20_000
-    terms: int = 48
     least_docs: int = 3
+    significance: float = 15.0
     folds: int = 4
     ridge: float = 0.05
 
@@ -51,12 +55,14 @@ class Chain:
     terms: np.ndarray
     weights: list[np.ndarray] = field(default_factory=list)
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """``present``: texts by terms, 0 or 1. Returns texts by categories."""
-        known = present
+    def probabilities(self, text: np.ndarray, term: np.ndarray, n_texts: int) -> np.ndarray:
+        """Texts by categories, where ``text[k]`` has ``term[k]``, each such pair once."""
+        known = np.zeros((n_texts, 0))
         for weights in self.weights:
-            known = np.column_stack([known, _sigmoid(weights[0] + known @ weights[1:])])
-        return known[:, present.shape[1] :]
+            of_terms, of_known = np.split(weights[1:], [len(self.terms)])
+            told = np.bincount(text, of_terms[term], minlength=n_texts)
+            known = np.column_stack([known, _sigmoid(weights[0] + told + known @ of_known)])
+        return known
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -86,6 +92,62 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     return weights
 
 
+def fit_sparse(
+    text: np.ndarray, term: np.ndarray, n_terms: int, known: np.ndarray, y: np.ndarray, ridge: float
+) -> np.ndarray:
+    """As ``fit_logistic``, for texts of which each has few of many terms.
+
+    ``text[k]`` has ``term[k]``; ``known`` are further columns, whose weights
+    come last. Newton steps are found by conjugate gradients, so that memory
+    grows with the pairs only.
+    """
+    weights = np.zeros(1 + n_terms + known.shape[1])
+    if not len(y) or y.min() == y.max():
+        weights[0] = 30.0 if len(y) and y[0] else -30.0
+        return weights
+    penalty = np.full(len(weights), ridge)
+    penalty[0] = 1e-6
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return w[0] + np.bincount(text, w[1:][term], minlength=len(y)) + known @ w[1 + n_terms :]
+
+    def sums(values: np.ndarray, columns: np.ndarray = known) -> np.ndarray:
+        """Sum of the texts' values for the bias, each term and each further column."""
+        return np.concatenate([[values.sum()], np.bincount(term, values[text], minlength=n_terms), columns.T @ values])
+
+    def loss(w: np.ndarray) -> float:
+        z = scores(w)
+        return float((np.logaddexp(0, z) - y * z).sum() + (penalty * w * w).sum() / 2)
+
+    last = loss(weights)
+    for _ in range(50):
+        p = _sigmoid(scores(weights))
+        slope = sums(p - y) + penalty * weights
+        if np.abs(slope).max() < 1e-3:
+            break
+        spread = p * (1 - p)
+        diagonal = sums(spread, known**2) + penalty
+        step, rest = np.zeros(len(weights)), slope.copy()
+        way = rest / diagonal
+        size = rest @ way
+        enough = 1e-2 * size
+        for _ in range(200):
+            curve = sums(spread * scores(way)) + penalty * way
+            length = size / (way @ curve)
+            step += length * way
+            rest -= length * curve
+            new = rest @ (rest / diagonal)
+            if new < enough:
+                break
+            way, size = rest / diagonal + new / size * way, new
+        while (now := loss(weights - step)) > last and np.abs(step).max() > 1e-6:
+            step /= 2
+        weights, gain, last = weights - step, last - now, now
+        if gain < 1e-4 * last:
+            break
+    return weights
+
+
 def _telling(positives: Column, docs: Column, all_positives: int, all_docs: int) -> Column:
     """G-squared of a term against a category: how far its documents differ from the rest."""
     share = all_positives / max(all_docs, 1)
@@ -152,19 +214,20 @@ def fit_chain(docs: DataFrame, labels: DataFrame, training: Training = Training(
     if totals["n"]:
         scores = [_telling(F.col(y), F.col("n"), totals[y], totals["n"]).alias(f"g_{y}") for y in answers]
         scored = counted.select("term", *scores).persist()
-        chosen = {
-            row["term"]
+        telling = [
+            [row["term"] for row in scored.where(F.col(f"g_{y}") >= training.significance).select("term").collect()]
             for y in answers
-            for row in scored.orderBy(F.desc(f"g_{y}"), "term").limit(training.terms).collect()
-        }
+        ]
         scored.unpersist()
     else:
-        chosen = set()
-    chain = Chain(names, np.sort(np.array(sorted(chosen), dtype=np.int64).view(np.uint64)))
+        telling = [[] for _ in answers]
+    telling = [np.array(terms, dtype=np.int64).view(np.uint64) for terms in telling]
+    chain = Chain(names, np.unique(np.concatenate(telling)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, present in _present(batches, chain.terms):
-            lists = pa.array([np.flatnonzero(row).astype(np.int32) for row in present], pa.list_(pa.int32()))
+        for part, text, term in _present(batches, chain.terms):
+            bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(term.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), lists] + [part.column(y) for y in answers], names=["doc_id", "terms", *answers]
             )
@@ -173,34 +236,53 @@ def fit_chain(docs: DataFrame, labels: DataFrame, training: Training = Training(
         known.mapInArrow(features, "doc_id bigint, terms array<int>, " + ", ".join(f"{y} double" for y in answers))
         .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(training.folds)))
         .orderBy("doc_id")
-        .collect()
+        .toArrow()
+        .combine_chunks()
     )
-    x = np.zeros((len(rows), len(chain.terms)))
-    for row, values in zip(rows, x, strict=True):
-        values[row["terms"]] = 1
-    fold = np.array([row["fold"] for row in rows])
-    for y in answers:
-        answer = np.array([row[y] for row in rows])
-        chain.weights.append(fit_logistic(x, answer, training.ridge))
+    n_rows, fold = len(rows), rows["fold"].to_numpy()
+    text = np.repeat(np.arange(n_rows), pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64))
+    term = pc.list_flatten(rows["terms"]).to_numpy()
+    # Terms of the same documents, such as a word and its openings, are one column and share its weight.
+    alike = np.zeros(len(chain.terms), dtype=np.uint64)
+    np.add.at(alike, term, mix(text.astype(np.uint64) + np.uint64(1)))
+    _, first, column, members = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
+    once = first[column[term]] == term
+    text, term = text[once], column[term[once]]
+
+    before = np.zeros((n_rows, 0))
+    for y, terms in zip(answers, telling, strict=True):
+        answer, own = rows[y].to_numpy(), np.isin(chain.terms[first], terms)[term]
+        own_text, own_term = text[own], term[own]
+        ridge = training.ridge * max(1.0, len(own_text) / max(n_rows, 1))
+        weights = fit_sparse(own_text, own_term, len(first), before, answer, ridge)
+        of_columns, of_before = np.split(weights[1:], [len(first)])
+        chain.weights.append(np.concatenate([weights[:1], (of_columns / members)[column], of_before]))
         if y != answers[-1]:
-            held_out = np.zeros(len(rows))
+            held_out = np.zeros(n_rows)
             for k in range(training.folds):
-                weights = fit_logistic(x[fold != k], answer[fold != k], training.ridge)
-                held_out[fold == k] = _sigmoid(weights[0] + x[fold == k] @ weights[1:])
-            x = np.column_stack([x, held_out])
+                used = fold != k
+                place, pairs = np.cumsum(used) - 1, used[own_text]
+                weights = fit_sparse(
+                    place[own_text[pairs]], own_term[pairs], len(first), before[used], answer[used], ridge
+                )
+                of_columns, of_before = np.split(weights[1:], [len(first)])
+                told = np.bincount(own_text, of_columns[own_term], minlength=n_rows)
+                held_out[~used] = _sigmoid(weights[0] + told + before @ of_before)[~used]
+            before = np.column_stack([before, held_out])
     return chain
 
 
-def _present(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Parts of the batches, each with a matrix that says which terms its texts have."""
+def _present(
+    batches: Iterator[pa.RecordBatch], terms: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, each with the texts and terms that belong together, in order and once each."""
     wanted = HashSet(terms)
     for batch in batches:
         for part in slices(batch):
             hashes, text = _terms(part.column("text"))
             at, index = wanted.find(hashes)
-            present = np.zeros((part.num_rows, len(terms)))
-            present[text[at], index] = 1
-            yield part, present
+            n_terms = max(len(terms), 1)
+            yield part, *np.divmod(np.unique(text[at] * n_terms + index), n_terms)
 
 
 def score(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
@@ -214,8 +296,8 @@ def score(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFr
     names = [f"p_{c}" for c in chain.categories]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, present in _present(batches, chain.terms):
-            p = chain.probabilities(present)
+        for part, text, term in _present(batches, chain.terms):
+            p = chain.probabilities(text, term, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(p[:, k]) for k in range(p.shape[1]))], names=["doc_id", *names]
             )
@@ -230,8 +312,8 @@ def without_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -
     ship_package(docs.sparkSession)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, present in _present(batches, chain.terms):
-            yield part.filter(pa.array(chain.probabilities(present)[:, -1] < threshold))
+        for part, text, term in _present(batches, chain.terms):
+            yield part.filter(pa.array(chain.probabilities(text, term, part.num_rows)[:, -1] < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
