@@ -333,4 +333,6 @@ def without_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> Da
     """
     groups = near_duplicates(docs, linking).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
     kept = docs.join(groups, docs["doc_id"] == F.col("_dropped"), "left_anti")
-    return kept
+    # Rows without an id get a number each, so that none of them counts as repeated.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).drop("_own")
