@@ -1,6 +1,7 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Each line of a text is a paragraph. A sparse logistic regression over single
+Each line of a text is a paragraph; long ones are read in overlapping passages,
+so that a notice counts the same wherever it stands. A sparse logistic regression over single
 words and word pairs tells licence notices from other text; one more for each
 licence family says which it is. Its probability is calibrated on held-out
 notices, also of licences that no family covers, and a prediction counts only
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,14 +27,14 @@ from pagefold.llm.toxicity import fit_logistic
 PLACES = 1 << 18
 FAMILY_PLACES = 1 << 12
 
-#: Names that notices give each licence family, and sentences that only its text has.
+#: Names that notices give each licence family.
 FAMILIES: dict[str, tuple[str, ...]] = {
     "agpl": ("GNU Affero General Public License", "AGPL"),
     "apache": ("Apache License", "Apache Software License"),
     "bsd": ("BSD License", "3-Clause BSD License", "2-Clause BSD License"),
-    "cc-by": ("CC BY", "Creative Commons Attribution License", "Creative Commons Attribution International"),
-    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial License"),
-    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike License"),
+    "cc-by": ("CC BY", "CC-BY", "Creative Commons Attribution License", "Creative Commons Attribution International"),
+    "cc-by-nc": ("CC BY-NC", "CC-BY-NC", "Creative Commons Attribution-NonCommercial License"),
+    "cc-by-sa": ("CC BY-SA", "CC-BY-SA", "Creative Commons Attribution-ShareAlike License"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL"),
     "lgpl": ("GNU Lesser General Public License", "LGPL"),
     "mit": ("MIT License",),
@@ -42,6 +43,42 @@ FAMILIES: dict[str, tuple[str, ...]] = {
     "proprietary": ("All rights reserved",),
 }
 
+#: Parts of sentences that only one family's texts have, for texts that don't name themselves.
+SENTENCES: dict[str, tuple[str, ...]] = {
+    "agpl": ("interacting with it remotely through a computer network",),
+    "apache": (
+        "perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable",
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+    ),
+    "bsd": (
+        "Redistribution and use in source and binary forms",
+        "Redistributions of source code must retain",
+        "Redistributions in binary form must reproduce",
+    ),
+    "cc-by": ("You must give appropriate credit",),
+    "cc-by-nc": ("You may not use the material for commercial purposes",),
+    "cc-by-sa": ("your contributions under the same license as the original",),
+    "gpl": ("This program is free software: you can redistribute it",),
+    "lgpl": ("This library is free software; you can redistribute it",),
+    "mit": (
+        "Permission is hereby granted, free of charge",
+        "The above copyright notice and this permission notice shall",
+    ),
+    "mpl": ("This Source Code Form is subject to the terms",),
+    "public-domain": ("free and unencumbered software released into the public domain",),
+    "proprietary": ("No part of this publication may be reproduced",),
+}
+
+#: Surroundings of such a sentence in its text.
+SURROUNDINGS = ("{}", "{}.", "# {}", "{}, and", "* {}", "1. {}", "{} as follows", "{} by the")
+
+#: Words of a passage, and from one passage to the next; a notice of nine words is whole in one of them.
+PASSAGE, STEP = 12, 4
+
+#: A passage's weights are divided by its words and pairs, but by no more than this:
+#: as many as the shortest notices have, so that other words around them don't count.
+MOST_SHARES = 8
+
 #: Ways to name a licence in a notice, and versions that may follow its name.
 NOTICES = (
     "Licensed under {}.",
@@ -65,8 +102,8 @@ OTHERS = (
     "Python Software Foundation License", "SIL License", "Sleepycat License", "W3C Software Notice", "Zlib License",
 )
 
-#: What every notice above has somewhere; text without it is not scored.
-TELLING = (
+#: What most notices have somewhere.
+STEMS = (
     "licen",
     "copyright",
     "reserved",
@@ -145,7 +182,7 @@ def _table(weights: np.ndarray) -> Column:
 
 
 def _notice_score(text: Column, model: tuple[float, np.ndarray]) -> Column:
-    """The mean weight of a paragraph's words and word pairs, in one pass over the words."""
+    """The weights of a paragraph's words and word pairs by their shares, in one pass over the words."""
     bias, weights = model
     table, zero = _table(weights), F.lit(0.0)
     return F.aggregate(
@@ -158,7 +195,7 @@ def _notice_score(text: Column, model: tuple[float, np.ndarray]) -> Column:
             ),
             (seen["n"] + 2).alias("n"),
         ),
-        lambda seen: F.lit(bias) + seen["total"] / seen["n"],
+        lambda seen: F.lit(bias) + seen["total"] / F.least(seen["n"], F.lit(float(MOST_SHARES))),
     )
 
 
@@ -179,9 +216,25 @@ def _examples() -> list[tuple[str, str, bool]]:
         for k, notice in enumerate(NOTICES)
         for version in (("",) if family == "proprietary" else VERSIONS[k % 2 :: 2])
     ]
+    rows += [
+        (family, around.format(part), True) for family, parts in SENTENCES.items() for part in parts for around in SURROUNDINGS
+    ]
     return rows + [("", text, False) for text in ORDINARY]
 
 
+def _telling() -> tuple[str, ...]:
+    """The stems, and the longest word of every training notice that has none of them."""
+    telling = list(STEMS)
+    for family, text, _ in _examples():
+        if family and not any(word in text.lower() for word in telling):
+            telling.append(max(text.lower().replace(",", " ").replace(".", " ").split(), key=len))
+    return tuple(telling)
+
+
+#: What every training notice has somewhere; text without it is not scored.
+TELLING = _telling()
+
+
 def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifier:
     """Fit the classifier on notices built from the tables above and on ordinary paragraphs.
 
@@ -203,14 +256,14 @@ def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifie
     family = np.array([r["family"] for r in rows])
     is_notice = family != ""
 
-    def design(size: int, of: str) -> tuple[np.ndarray, np.ndarray]:
+    def design(size: int, of: str, most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
         """Shares of each paragraph's words and pairs by place, for the places of paragraphs with ``of``."""
         used = np.unique(np.concatenate([np.array(r["places"]) % size for r in rows if r[of]]))
         x = np.zeros((len(rows), len(used)))
         for row, values in zip(rows, x, strict=True):
             places = np.array(row["places"]) % size
             at = np.minimum(np.searchsorted(used, places), len(used) - 1)
-            np.add.at(values, at[used[at] == places], 1 / len(places))
+            np.add.at(values, at[used[at] == places], 1 / min(len(places), most))
         return used, x
 
     def table(weights: np.ndarray, used: np.ndarray, size: int) -> tuple[float, np.ndarray]:
@@ -218,7 +271,7 @@ def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifie
         full[used] = weights[1:]
         return float(weights[0]), full
 
-    used, x = design(PLACES, "family")
+    used, x = design(PLACES, "family", MOST_SHARES)
     notice = table(fit_logistic(x, is_notice.astype(float), RIDGE), used, PLACES)
     used, x = design(FAMILY_PLACES, "name_only")
     x, names = x[is_notice], family[is_notice]
@@ -238,7 +291,7 @@ def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifie
 
 def _template_share(words: Column, family: str) -> Column:
     """The largest share of a template's words that the paragraph has."""
-    parts = [sorted(set("".join(c if c.isalnum() else " " for c in name.lower()).split())) for name in FAMILIES[family]]
+    parts = [sorted(set("".join(c if c.isalnum() else " " for c in name.lower()).split())) for name in FAMILIES[family] + SENTENCES[family]]
     shares = [F.size(F.array_intersect(words, F.array(*map(F.lit, p)))) / F.lit(len(p)) for p in parts]
     return F.greatest(*shares, F.lit(0.0))
 
@@ -246,22 +299,38 @@ def _template_share(words: Column, family: str) -> Column:
 def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
     """``(doc_id, paragraph, family, probability, template_share, notice)``: every licence notice.
 
-    ``paragraph`` numbers the lines of the text from 0. The family is
+    ``paragraph`` numbers the lines of the text from 0. ``notice`` is the line,
+    or of a line longer than ``PASSAGE`` words the passage that scores higher
+    than all that overlap it; such a line can have several. The family is
     ``unknown`` where the calibrated probability is below one half or no
     template is met in full. NULL and empty texts have no notices; equal rows
     are searched one by one. ``classifier`` is trained on ``docs`` if absent.
     """
     model = classifier or train(docs)
-    lines = F.transform(
-        F.split("text", "\n"),
-        lambda line, k: F.struct(
-            k.alias("paragraph"),
-            line.alias("notice"),
-            F.when(_told(line), _notice_score(line, model.notice)).alias("score"),
-        ),
-    )
     told = docs.where(_told(F.col("text")))
-    found = told.select("doc_id", F.inline(F.filter(lines, lambda line: line["score"] > 0)))
+    lines = told.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(_told(F.col("line")))
+    parts = F.split(F.trim("line"), r"\s+")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("parts") - PASSAGE, F.lit(0)) + (STEP - 1), F.lit(STEP))
+
+    def passage(start: Column) -> Column:
+        part = F.concat_ws(" ", F.slice("parts", start + 1, PASSAGE))
+        return F.when(F.size("parts") <= PASSAGE, F.col("line")).otherwise(part)
+
+    def highest(k: Column) -> Column:
+        """Whether passage ``k`` is a notice, and no passage that overlaps it scores higher."""
+        score = F.get("scores", k)
+        near = range(1, PASSAGE // STEP)
+        before = [F.coalesce(F.get("scores", k - j), F.lit(0.0)) < score for j in near]
+        after = [F.coalesce(F.get("scores", k + j), F.lit(0.0)) <= score for j in near]
+        return reduce(and_, before + after, score > 0)
+
+    scored = (
+        lines.withColumn("parts", parts)
+        .withColumn("passages", F.transform(starts, passage))
+        .withColumn("scores", F.transform("passages", lambda p: F.when(_told(p), _notice_score(p, model.notice))))
+    )
+    peaks = F.transform("passages", lambda p, k: F.when(highest(k), p))
+    found = scored.select("doc_id", "paragraph", F.explode(F.filter(peaks, F.isnotnull)).alias("notice"))
     words = found.withColumn("words", _words(F.col("notice"))).withColumn("places", _places(F.col("notice")))
     scores = [
         F.struct(
