@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.llm.decontamination import leaked_items
@@ -15,6 +15,7 @@ from pagefold.llm.repeated_spans import remove_repeated_spans
 from pagefold.llm.resharding import reshard, size_of, write_shards
 from pagefold.llm.toxicity import fit_chain, score
 from pagefold.llm.url_rules import judge_urls
+from pagefold.llm.web_archives import read_archives, write_archives
 from pagefold.session import run_folder
 
 
@@ -96,3 +97,16 @@ def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words or more that an earlier one has."""
     return remove_repeated_spans(_documents(spark, sf_dir)).drop("kept")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crawled pages written as web archives and read back: which records hold a payload, which refer to one."""
+    folder = run_folder(spark, "archives")
+    write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, date="2024-12-01T00:00:00Z")
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, "^urn:page:(.+)", 1).try_cast("bigint").alias(record_id)
+
+    return read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"), "url"
+    )
