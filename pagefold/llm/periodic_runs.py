@@ -189,7 +189,7 @@ def collapse_runs(docs: DataFrame, least_words: int = 6, repeats: int = 4) -> Da
         .agg(F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("runs")),
         "periodic-runs",
     )
-    known = runs.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "runs")
+    known = runs.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "runs").hint("merge")
     same_text = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text"))
     listed = F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs")
 

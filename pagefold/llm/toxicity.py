@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagefold.llm.storage import saved
 from pagefold.llm.text import HashSet, mix, openings, slices, split_terms
 from pagefold.session import ship_package
 
@@ -49,18 +50,22 @@ class Training:
 
 @dataclass
 class Chain:
-    """A fitted chain: per category a bias, then weights of terms and of earlier probabilities."""
+    """A fitted chain: per category a bias, then weights of terms and of earlier probabilities.
+
+    Each term has two weights, columns ``2 * k`` and ``2 * k + 1`` for ``terms[k]``:
+    one for texts that have it, one more for those that have it twice or more.
+    """
 
     categories: tuple[str, ...]
     terms: np.ndarray
     weights: list[np.ndarray] = field(default_factory=list)
 
-    def probabilities(self, text: np.ndarray, term: np.ndarray, n_texts: int) -> np.ndarray:
-        """Texts by categories, where ``text[k]`` has ``term[k]``, each such pair once."""
+    def probabilities(self, text: np.ndarray, column: np.ndarray, n_texts: int) -> np.ndarray:
+        """Texts by categories, where ``text[k]`` has ``column[k]``, each such pair once."""
         known = np.zeros((n_texts, 0))
         for weights in self.weights:
-            of_terms, of_known = np.split(weights[1:], [len(self.terms)])
-            told = np.bincount(text, of_terms[term], minlength=n_texts)
+            of_terms, of_known = np.split(weights[1:], [2 * len(self.terms)])
+            told = np.bincount(text, of_terms[column], minlength=n_texts)
             known = np.column_stack([known, _sigmoid(weights[0] + told + known @ of_known)])
         return known
 
@@ -170,25 +175,37 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes, *(h for _, h in parts)]), np.concatenate([text, *(text[at] for at, _ in parts)])
 
 
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """``text, y0, y1, ...`` of the labelled documents that are used, each text once.
+
+    A text counts as what any of its copies is labelled.
+    """
+    answers = [F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(training.categories)]
+    usable = labels.select("doc_id", *answers).dropna().dropDuplicates(["doc_id"])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    # Rows beyond this place are not among the first ones, but for odds of one in millions.
+    enough = (training.rows + 5 * training.rows**0.5 + 10) / max(usable.count(), 1)
+    chosen = usable.withColumn("place", place).where(F.col("place") < enough).orderBy("place", "doc_id").limit(training.rows)
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")  # at most training.rows rows
+        .groupBy("text")
+        .agg(*(F.max(f"y{k}").alias(f"y{k}") for k in range(len(answers))))
+    )
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Chain:
     """Fit a chain on the labelled documents.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; rows with a
-    NULL in any of them are left out. Terms are counted and chosen in Spark;
-    the driver gets the chosen terms and, for each training document, which of
-    them it has.
+    NULL in any of them are left out, and copies of a text count once. Terms are
+    counted and chosen over all tasks. The models are then fitted in one task,
+    whose input ``training.rows`` bounds; the driver gets their weights only.
+    Without labelled documents the chain never finds anything.
     """
     ship_package(docs.sparkSession)
-    names = training.categories
-    sample = (
-        labels.select("doc_id", *(F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(names)))
-        .dropna()
-        .dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.rows)
-    )
-    answers = [f"y{k}" for k in range(len(names))]
-    known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most training.rows rows
+    answers = [f"y{k}" for k in range(len(training.categories))]
+    known = saved(_sample(docs, labels, training), "toxicity-training")
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,71 +213,94 @@ def fit_chain(docs: DataFrame, labels: DataFrame, training: Training = Training(
                 terms, text = _terms(part.column("text"))
                 order = np.lexsort((terms, text))
                 terms, text = terms[order], text[order]
-                new = np.ones(len(terms), dtype=bool)
-                new[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
+                again = np.zeros(len(terms), dtype=bool)
+                again[1:] = (terms[1:] == terms[:-1]) & (text[1:] == text[:-1])
+                second = again.copy()
+                second[1:] &= ~again[:-1]
+                used = ~again | second
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms[new].view(np.int64)), *(part.column(y).take(pa.array(text[new])) for y in answers)],
-                    names=["term", *answers],
+                    [
+                        pa.array(terms[used].view(np.int64)),
+                        pa.array(second[used]),
+                        *(part.column(y).take(pa.array(text[used])) for y in answers),
+                    ],
+                    names=["term", "repeated", *answers],
                 )
 
-    sums = [F.sum(y).alias(y) for y in answers]
-    totals = sample.agg(F.count("*").alias("n"), *sums).first()
-    counted = (
-        known.mapInArrow(distinct_terms, "term bigint, " + ", ".join(f"{y} double" for y in answers))
-        .groupBy("term")
-        .agg(F.count("*").cast("double").alias("n"), *sums)
+    totals = known.agg(F.count("*").alias("n"), *(F.sum(y).alias(y) for y in answers)).first()
+    tells = [_telling(F.col(y), F.col("n"), totals[y] or 0, totals["n"]) >= training.significance for y in answers]
+    telling = (
+        known.mapInArrow(distinct_terms, "term bigint, repeated boolean, " + ", ".join(f"{y} double" for y in answers))
+        .groupBy("term", "repeated")
+        .agg(F.count("*").cast("double").alias("n"), *(F.sum(y).alias(y) for y in answers))
         .where(F.col("n") >= training.least_docs)
+        .select("term", "repeated", *(tell.alias(y) for tell, y in zip(tells, answers, strict=True)))
+        .where(" or ".join(answers))
+        .toArrow()
     )
-    if totals["n"]:
-        scores = [_telling(F.col(y), F.col("n"), totals[y], totals["n"]).alias(f"g_{y}") for y in answers]
-        scored = counted.select("term", *scores).persist()
-        telling = [
-            [row["term"] for row in scored.where(F.col(f"g_{y}") >= training.significance).select("term").collect()]
-            for y in answers
-        ]
-        scored.unpersist()
-    else:
-        telling = [[] for _ in answers]
-    telling = [np.array(terms, dtype=np.int64).view(np.uint64) for terms in telling]
-    chain = Chain(names, np.unique(np.concatenate(telling)))
+    hashes = telling["term"].to_numpy().view(np.uint64)
+    chain = Chain(training.categories, np.unique(hashes))
+    columns = 2 * np.searchsorted(chain.terms, hashes) + telling["repeated"].to_numpy()
+    own_columns = [columns[telling[y].to_numpy()] for y in answers]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text, term in _present(batches, chain.terms):
+        for part, text, column in _present(batches, chain.terms):
             bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(term.astype(np.int32)))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(column.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), lists] + [part.column(y) for y in answers], names=["doc_id", "terms", *answers]
+                [part.column("place"), lists] + [part.column(y) for y in answers], names=["place", "columns", *answers]
             )
 
-    rows = (
-        known.mapInArrow(features, "doc_id bigint, terms array<int>, " + ", ".join(f"{y} double" for y in answers))
-        .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(training.folds)))
-        .orderBy("doc_id")
+    def fit(rows: pa.Table) -> pa.Table:
+        weights = _fit_models(rows.sort_by("place"), 2 * len(chain.terms), own_columns, training)
+        return pa.table({"model": pa.array(range(len(weights)), pa.int32()), "weights": [w.tolist() for w in weights]})
+
+    chain.weights = [
+        np.array(weights)
+        for weights in known.withColumn("place", F.xxhash64("text"))
+        .mapInArrow(features, "place bigint, columns array<int>, " + ", ".join(f"{y} double" for y in answers))
+        .withColumn("chain", F.lit(0))
+        .groupBy("chain")
+        .applyInArrow(fit, "model int, weights array<double>")
         .toArrow()
-        .combine_chunks()
-    )
-    n_rows, fold = len(rows), rows["fold"].to_numpy()
-    text = np.repeat(np.arange(n_rows), pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64))
-    term = pc.list_flatten(rows["terms"]).to_numpy()
-    # Terms of the same documents, such as a word and its openings, are one column and share its weight.
-    alike = np.zeros(len(chain.terms), dtype=np.uint64)
-    np.add.at(alike, term, mix(text.astype(np.uint64) + np.uint64(1)))
-    _, first, column, members = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
-    once = first[column[term]] == term
-    text, term = text[once], column[term[once]]
-
-    before = np.zeros((n_rows, 0))
-    for y, terms in zip(answers, telling, strict=True):
-        answer, own = rows[y].to_numpy(), np.isin(chain.terms[first], terms)[term]
-        own_text, own_term = text[own], term[own]
+        .sort_by("model")["weights"]
+        .to_pylist()
+    ]
+    if not chain.weights:
+        chain.weights = [np.concatenate([[-30.0], np.zeros(2 * len(chain.terms) + k)]) for k in range(len(answers))]
+    return chain
+
+
+def _fit_models(rows: pa.Table, n_columns: int, own_columns: list[np.ndarray], training: Training) -> list[np.ndarray]:
+    """Weights of each category's model, from the columns that each training text has.
+
+    ``own_columns`` are those that tell a category. Their order decides in which
+    order categories are predicted.
+    """
+    rows = rows.combine_chunks()
+    n_rows, fold = len(rows), rows["place"].to_numpy() % training.folds
+    text = np.repeat(np.arange(n_rows), pc.list_value_length(rows["columns"]).to_numpy().astype(np.int64))
+    column = pc.list_flatten(rows["columns"]).to_numpy()
+    # Columns of the same documents, such as a word and its openings, are one and share its weight.
+    alike = np.zeros(n_columns, dtype=np.uint64)
+    np.add.at(alike, column, mix(text.astype(np.uint64) + np.uint64(1)))
+    _, first, merged, members = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
+    once = first[merged[column]] == column
+    text, column = text[once], merged[column[once]]
+
+    found, before = [], np.zeros((n_rows, 0))
+    for k, own_column in enumerate(own_columns):
+        answer = rows[f"y{k}"].to_numpy()
+        own = np.isin(column, merged[own_column])
+        own_text, own_term = text[own], column[own]
         ridge = training.ridge * max(1.0, len(own_text) / max(n_rows, 1))
         weights = fit_sparse(own_text, own_term, len(first), before, answer, ridge)
         of_columns, of_before = np.split(weights[1:], [len(first)])
-        chain.weights.append(np.concatenate([weights[:1], (of_columns / members)[column], of_before]))
-        if y != answers[-1]:
+        found.append(np.concatenate([weights[:1], (of_columns / members)[merged], of_before]))
+        if k + 1 < len(own_columns):
             held_out = np.zeros(n_rows)
-            for k in range(training.folds):
-                used = fold != k
+            for part in range(training.folds):
+                used = fold != part
                 place, pairs = np.cumsum(used) - 1, used[own_text]
                 weights = fit_sparse(
                     place[own_text[pairs]], own_term[pairs], len(first), before[used], answer[used], ridge
@@ -269,20 +309,24 @@ def fit_chain(docs: DataFrame, labels: DataFrame, training: Training = Training(
                 told = np.bincount(own_text, of_columns[own_term], minlength=n_rows)
                 held_out[~used] = _sigmoid(weights[0] + told + before @ of_before)[~used]
             before = np.column_stack([before, held_out])
-    return chain
+    return found
 
 
 def _present(
     batches: Iterator[pa.RecordBatch], terms: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batches, each with the texts and terms that belong together, in order and once each."""
+    """Parts of the batches, each with the texts and columns that belong together, in order and once each."""
     wanted = HashSet(terms)
     for batch in batches:
         for part in slices(batch):
             hashes, text = _terms(part.column("text"))
             at, index = wanted.find(hashes)
             n_terms = max(len(terms), 1)
-            yield part, *np.divmod(np.unique(text[at] * n_terms + index), n_terms)
+            pairs, times = np.unique(text[at] * n_terms + index, return_counts=True)
+            of_text, term = np.divmod(np.repeat(pairs, np.minimum(times, 2)), n_terms)
+            repeated = np.zeros(len(term), dtype=np.int64)
+            repeated[1:] = (term[1:] == term[:-1]) & (of_text[1:] == of_text[:-1])
+            yield part, of_text, 2 * term + repeated
 
 
 def score(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:

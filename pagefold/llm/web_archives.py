@@ -41,7 +41,7 @@ SALTS = 256
 RANGE_BYTES = 8 << 20
 
 #: Bytes of a package whose records go to one task.
-TASK_BYTES = 64 << 20
+TASK_BYTES = 16 << 20
 
 
 def earlier_copies(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -194,6 +194,11 @@ def _walked(file, member: Member) -> Iterator[tuple[int, int]]:
         at += length
 
 
+def _package_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths and lengths only; the files' content is not read."""
+    return spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
+
+
 def locate_records(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, begin, length)`` of every record in the packages of a folder.
 
@@ -219,8 +224,7 @@ def locate_records(spark: SparkSession, folder: str) -> DataFrame:
                     names=["path", "begin", "length"],
                 )
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
-    return files.mapInArrow(locate, "path string, begin bigint, length bigint")
+    return _package_files(spark, folder).mapInArrow(locate, "path string, begin bigint, length bigint")
 
 
 def _fields(header: bytes) -> tuple[str, dict[str, str]]:
@@ -296,9 +300,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     [pa.array([row[name] for row in rows], kind) for name, kind in zip(names, types, strict=True)], names=names
                 )
 
+    total = _package_files(spark, folder).agg(F.sum("length")).first()[0] or 0
     return (
         locate_records(spark, folder)
-        .repartition("path", F.floor(F.col("begin") / TASK_BYTES))
+        .repartition(1 + total // TASK_BYTES, "path", F.floor(F.col("begin") / TASK_BYTES))
         .sortWithinPartitions("path", "begin")
         .mapInArrow(read, schema)
     )
