@@ -27,6 +27,7 @@ PAGE_FIELDS = {
     "id_text": ("id", "string"),
     "title": ("title", "string"),
     "ns_text": ("ns", "string"),
+    "redirect": ("redirect", "struct<`_title`: string>"),
     "rev_id_text": ("revision.id", "string"),
     "parent_id_text": ("revision.parentid", "string"),
     "rev_timestamp": ("revision.timestamp", "string"),

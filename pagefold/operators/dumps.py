@@ -8,13 +8,13 @@ map-side combining, so no file or page id is funnelled into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefold.functions import xml as X
 
 INDEX_FIELDS = ("id_text", "title", "rev_timestamp")
-ROW_FIELDS = tuple(X.PAGE_FIELDS)
+ROW_FIELDS = tuple(name for name in X.PAGE_FIELDS if name != "redirect")
 
 
 def occurrences(records: DataFrame, fields=(), keep_text: bool = False) -> DataFrame:
@@ -210,3 +210,36 @@ def first_titles(records: DataFrame, n: int) -> DataFrame:
     # At most n rows remain, so numbering them in one partition is bounded.
     number = F.row_number().over(Window.orderBy("file", "pos")).cast("int")
     return first.select(number.alias("pos_no"), "title")
+
+
+def canonical_pages(records: DataFrame) -> DataFrame:
+    """``(id, title, file, pos, is_redirect, redirect_to)``: one row per page and per title.
+
+    Of the occurrences with an integer id and a title, the first of each id by
+    (file, pos) counts, then the smallest id of each title. ``redirect_to`` is
+    the title that a redirect page names. No article text is parsed or shuffled.
+    """
+    occ = occurrences(records, ("id_text", "title", "redirect"), keep_text=True)
+    page = F.struct(
+        "title",
+        "file",
+        "pos",
+        X.header_has(F.col("page_text"), "redirect").alias("is_redirect"),
+        F.col("redirect").getField("_title").alias("redirect_to"),
+    )
+    named = occ.where(F.col("id").isNotNull() & F.col("title").isNotNull()).select("id", page.alias("page"))
+    by_id = named.groupBy("id").agg(F.min_by("page", F.struct("page.file", "page.pos")).alias("page"))
+    by_title = by_id.groupBy("page.title").agg(F.min_by(F.struct("id", "page"), "id").alias("first"))
+    return by_title.select("first.id", "first.page.*")
+
+
+def from_texts(records: DataFrame, pages: DataFrame, **columns: Column) -> DataFrame:
+    """``id, title`` of ``pages`` with columns made from each page's revision text.
+
+    ``columns`` are expressions over ``text``. They are evaluated at the scan, so
+    what is joined with the chosen pages is their result, not the text. Pages
+    without a revision text are left out.
+    """
+    found = occurrences(records, ("text",)).where(F.col("text").isNotNull())
+    made = found.select("file", "pos", *(column.alias(name) for name, column in columns.items()))
+    return pages.select("id", "title", "file", "pos").join(made, ["file", "pos"]).drop("file", "pos")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagefold.session import run_folder
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` below ``root``."""
@@ -18,3 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     """Read table ``name`` below ``root``, keeping only ``columns`` if given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def stored(df: DataFrame, job: str, out: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to ``out``, or below the shared checkpoint folder, and read back.
+
+    Later steps read the files, so neither a second use nor a lost executor
+    repeats the work before them.
+    """
+    path = out or run_folder(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
