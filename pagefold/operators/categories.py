@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagefold.sources.tables import stored
+
 
 def memberships(links: DataFrame) -> DataFrame:
     """Distinct ``(cl_from, cl_to)`` pairs."""
@@ -46,3 +48,20 @@ def category_lists(pages: DataFrame, links: DataFrame) -> DataFrame:
     )
     joined = pages.join(lists, "id", "left")
     return joined.withColumn("categories", F.coalesce(F.col("categories"), F.array().cast("array<string>")))
+
+
+def category_trees(categories: DataFrame, within: DataFrame) -> DataFrame:
+    """``(category, below)``: each of ``categories`` with itself and all categories under it, at any depth.
+
+    ``within`` puts each ``category`` under a ``parent``. A round goes one level
+    down from the pairs that are new, so cycles end, and a category that is
+    reached in two ways counts once.
+    """
+    steps = within.select(F.col("parent").alias("below"), F.col("category").alias("next")).distinct()
+    known = stored(categories.select("category", F.col("category").alias("below")).distinct(), "category-trees")
+    new = known
+    while not new.isEmpty():
+        found = new.join(steps, "below").select("category", F.col("next").alias("below")).distinct()
+        new = stored(found.join(known, ["category", "below"], "left_anti"), "category-trees")
+        known = known.union(new)
+    return known

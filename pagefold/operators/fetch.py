@@ -48,10 +48,12 @@ class HttpTransport:
         self._last = time.monotonic()
         try:
             req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            try:
+                resp = urllib.request.urlopen(req, timeout=self.timeout)
+            except urllib.error.HTTPError as exc:
+                resp = exc  # an error reply has a body too, which can break off like any other
+            with resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None
-        except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", errors="replace"), None
         except (http.client.HTTPException, OSError, ValueError) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 

@@ -115,7 +115,7 @@ def read_categorized(spark: SparkSession, out: str) -> DataFrame:
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
     rows = reader.csv(out)
-    newest = max(int(name.rpartition("run=")[2].partition("/")[0]) for name in rows.inputFiles())
+    newest = max((int(name.rpartition("run=")[2].partition("/")[0]) for name in rows.inputFiles()), default=0)
     return rows.where(F.col("run") == newest).drop("run")
 
 

@@ -52,6 +52,13 @@ def total_by_title(
     return with_spaces(facts).groupBy("title").agg(F.sum("views").alias("views"))
 
 
+def december_views(views: DataFrame, project: str = "simple.wiki", year: int = 2024) -> DataFrame:
+    """``(title, views)`` of December, with all spellings of a title taken together."""
+    first, last = (F.lit(dt.date(year, 12, day)) for day in (1, 31))
+    facts = distinct_facts(views.where((F.col("project") == project) & F.col("day").between(first, last)))
+    return with_clean_title(facts).groupBy("title").agg(F.sum("views").alias("views"))
+
+
 def trailing_total(
     views: DataFrame, as_of: dt.date | str, days: int = 180, project: str | None = "simple.wiki"
 ) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagefold.functions.text import underscores
+from pagefold.functions.wikitext import CATEGORY_PREFIX
 from pagefold.operators import categories as C
 from pagefold.operators import dumps as D
 from pagefold.operators import edits as E
+from pagefold.operators import histories as H
 from pagefold.operators import views as V
 from pagefold.plans.dump_reports import PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL, with_ctes
 from pagefold.sources.dump import read_records
-from pagefold.sources.tables import read_table
+from pagefold.sources.tables import read_table, stored
 
 
 def _log(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -77,6 +80,50 @@ def category_views(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_tree_views(spark: SparkSession, root: str) -> DataFrame:
+    """December views of each category together with everything in its subcategories."""
+    pages = stored(D.canonical_pages(read_records(spark, root)).select("id", "title"), "pages")
+    links = read_table(spark, root, "category_links", "cl_from", "cl_to", "cl_type")
+    named = pages.where(F.col("title").startswith(CATEGORY_PREFIX)).select(
+        F.col("id").alias("cl_from"), underscores(F.substring("title", len(CATEGORY_PREFIX) + 1, 1 << 30)).alias("category")
+    )
+    subcategories = links.where("cl_type = 'subcat'").join(named, "cl_from").select("category", F.col("cl_to").alias("parent"))
+    categories = links.select(F.col("cl_to").alias("category")).distinct()
+    trees = stored(C.category_trees(categories, subcategories), "category-trees")
+    views = V.december_views(read_table(spark, root, "daily_views"))
+    page_views = pages.join(views, "title", "left").select(F.col("id").alias("cl_from"), F.coalesce("views", F.lit(0)).alias("views"))
+    members = C.memberships(links.where("cl_type != 'subcat'")).withColumnRenamed("cl_to", "below")
+    totals = (
+        trees.join(members, "below")
+        .select("category", "cl_from")
+        .distinct()
+        .join(page_views, "cl_from")
+        .groupBy("category")
+        .agg(F.count("*").alias("pages"), F.sum("views").alias("views"))
+    )
+    sizes = trees.groupBy("category").agg(F.count_if(F.col("below") != F.col("category")).alias("subcategories"))
+    return (
+        sizes.join(totals, "category", "left")
+        .na.fill(0, ["pages", "views"])
+        .select("category", "subcategories", "pages", "views")
+    )
+
+
+def editor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the editors who started in each month, how many still edited in every later one."""
+    return H.retention(_log(spark, root, "user_id", "rev_ts"))
+
+
+def page_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """The titles that every page has had, with their times and edits."""
+    return H.title_periods(_log(spark, root, "rev_id", "page_id", "title", "rev_ts"))
+
+
+def content_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and bytes of text at the end of every month."""
+    return H.monthly_growth(_log(spark, root, "rev_id", "page_id", "rev_ts", "size_bytes"))
+
+
 def category_edit_activity(spark: SparkSession, root: str) -> DataFrame:
     """2024 edits, pages and editors of each category's member pages.
 
@@ -203,3 +250,71 @@ SELECT cl_to AS category, count(*) AS edits, count(DISTINCT page_id) AS pages,
        count(DISTINCT user_name) AS editors
 FROM pairs JOIN revs ON revs.page_id = pairs.cl_from GROUP BY cl_to
 """
+
+EDITOR_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', rev_ts AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM revision_log WHERE user_id IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM months GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS active,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS share
+FROM months JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, months_later
+"""
+
+PAGE_TITLE_HISTORY_SQL = """
+WITH revs AS (SELECT DISTINCT ON (rev_id) rev_id, page_id, title, rev_ts FROM revision_log),
+marked AS (
+  SELECT *, CASE WHEN title = lag(title) OVER w THEN 0 ELSE 1 END AS opens FROM revs
+  WINDOW w AS (PARTITION BY page_id ORDER BY rev_ts, rev_id)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY page_id ORDER BY rev_ts, rev_id) AS period FROM marked)
+SELECT page_id, CAST(period AS INTEGER) AS period, any_value(title) AS title, min(rev_ts) AS valid_from,
+       lead(min(rev_ts)) OVER (PARTITION BY page_id ORDER BY period) AS valid_to, count(*) AS edits
+FROM numbered GROUP BY page_id, period
+"""
+
+CONTENT_GROWTH_MONTHLY_SQL = """
+WITH revs AS (
+  SELECT DISTINCT ON (rev_id) rev_id, page_id, size_bytes, rev_ts,
+         CAST(date_trunc('month', rev_ts AT TIME ZONE 'UTC') AS DATE) AS month FROM revision_log
+),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM revs
+),
+latest AS (
+  SELECT m.month, r.page_id, arg_max(r.size_bytes, (r.rev_ts, r.rev_id)) AS size, min(r.month) AS first_month
+  FROM months m JOIN revs r ON r.month <= m.month GROUP BY m.month, r.page_id
+)
+SELECT month, count(*) AS pages, count(*) FILTER (WHERE first_month = month) AS new_pages, CAST(sum(size) AS BIGINT) AS bytes
+FROM latest GROUP BY month
+"""
+
+CATEGORY_TREE_VIEWS_SQL = with_ctes(PAGE_OCCURRENCES_SQL, VIEW_FACTS_SQL).replace("WITH ", "WITH RECURSIVE ", 1) + """,
+wiki AS (SELECT min(id) AS id, title FROM titled_first_pages GROUP BY title),
+seen AS (
+  SELECT title, sum(views) AS views FROM clean_view_facts
+  WHERE project = 'simple.wiki' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY title
+),
+steps AS (
+  SELECT DISTINCT l.cl_to AS parent, replace(substr(w.title, 10), ' ', '_') AS child
+  FROM category_links l JOIN wiki w ON w.id = l.cl_from
+  WHERE l.cl_type = 'subcat' AND starts_with(w.title, 'Category:')
+),
+trees AS (
+  SELECT DISTINCT cl_to AS category, cl_to AS below FROM category_links
+  UNION
+  SELECT t.category, s.child FROM trees t JOIN steps s ON s.parent = t.below
+),
+members AS (
+  SELECT DISTINCT t.category, w.id, w.title FROM trees t
+  JOIN category_links l ON l.cl_to = t.below AND l.cl_type <> 'subcat' JOIN wiki w ON w.id = l.cl_from
+),
+totals AS (
+  SELECT category, count(*) AS pages, sum(views) AS views FROM members LEFT JOIN seen USING (title) GROUP BY category
+)
+SELECT category, count(*) - 1 AS subcategories, coalesce(any_value(pages), 0) AS pages,
+       CAST(coalesce(any_value(views), 0) AS BIGINT) AS views
+FROM trees LEFT JOIN totals USING (category) GROUP BY category
+"""

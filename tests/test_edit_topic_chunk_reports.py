@@ -20,6 +20,10 @@ CASES = [
     (E.category_page_counts, E.CATEGORY_PAGE_COUNTS_SQL),
     (E.category_views, E.CATEGORY_VIEWS_SQL),
     (E.category_edit_activity, E.CATEGORY_EDIT_ACTIVITY_SQL),
+    (E.category_tree_views, E.CATEGORY_TREE_VIEWS_SQL),
+    (E.editor_retention, E.EDITOR_RETENTION_SQL),
+    (E.page_title_history, E.PAGE_TITLE_HISTORY_SQL),
+    (E.content_growth_monthly, E.CONTENT_GROWTH_MONTHLY_SQL),
     (T.classify_title_file, T.CLASSIFY_TITLE_FILE_SQL),
     (T.topic_counts, T.TOPIC_COUNTS_SQL),
     (T.topic_views, T.TOPIC_VIEWS_SQL),

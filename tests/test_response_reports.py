@@ -18,6 +18,7 @@ CASES = [
     (R.edits_responses_vs_log, R.EDITS_RESPONSES_VS_LOG_SQL),
     (R.responses_vs_facts_views, R.RESPONSES_VS_FACTS_VIEWS_SQL),
     (R.fetch_api_responses, R.FETCH_API_RESPONSES_SQL),
+    (R.missing_response_requests, R.MISSING_RESPONSE_REQUESTS_SQL),
 ]
 
 
@@ -45,3 +46,27 @@ def test_fetch_with_an_injected_transport(spark, small):
     assert (got["status"] == 200).all()
     assert (got["body"] == got["url"].str.len().astype(str)).all()
 
+
+
+def test_an_error_reply_that_breaks_off_gives_a_row(monkeypatch):
+    """Made-up replies: one error whose body is cut short, one that is whole."""
+    import http.client
+    import io
+    import urllib.error
+    import urllib.request
+
+    from pagefold.operators.fetch import HttpTransport
+
+    class Broken(io.BytesIO):
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"<ht")
+
+    bodies = {"http://a.test/1": Broken(), "http://a.test/2": io.BytesIO(b"gone")}
+
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 404, "Not Found", {}, bodies[request.full_url])
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    broken, whole = HttpTransport("test", retries=0).fetch(list(bodies))
+    assert broken[:2] == (None, None) and broken[2].startswith("IncompleteRead")
+    assert whole == (404, "gone", None)

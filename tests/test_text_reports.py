@@ -17,6 +17,7 @@ CASES = [
     (R.article_views_with_redirects, R.ARTICLE_VIEWS_WITH_REDIRECTS_SQL),
     (R.infobox_fields, R.INFOBOX_FIELDS_SQL),
     (R.page_keywords, R.PAGE_KEYWORDS_SQL),
+    (R.page_search, R.PAGE_SEARCH_SQL),
 ]
 
 
