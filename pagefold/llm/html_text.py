@@ -12,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 #: Names in ``class``, ``id`` or ``role`` of what surrounds an article.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|complementary|contentinfo|cookies?|consent"
-    r"|disqus|disclaimer|footer|form|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup"
-    r"|promo\w*|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|tags"
-    r"|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent"
+    r"|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup"
+    r"|promo\w*|related|replies|sidebar|signup|skip|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
+#: Names of small parts around an article that its own sections can have too.
+UNCERTAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:disclaimer|form|reply|search|share|sharing|social|tags)(?:$|[\s_-])", re.IGNORECASE)
+
 #: Names of what holds an article.
 ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE
@@ -55,6 +58,7 @@ ARTICLE_NAMES = re.compile(
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
+    r"|<[a-zA-Z/][^>]*>"  # a quote in it never closes
     r"|<[a-zA-Z/][^<]*\Z",
     re.DOTALL,
 )
@@ -66,13 +70,14 @@ _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\
 class Block:
     """A run of text: its words, those of them in links, and where it stands.
 
-    ``around``: inside a part that surrounds an article. ``article``: inside one.
+    ``around``: 2 inside a part that surrounds an article, 1 if only an uncertain
+    name says so. ``article``: inside an article.
     """
 
     text: str
     words: int
     linked: int
-    around: bool
+    around: int
     article: bool
 
 
@@ -86,7 +91,7 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[str] = []
     links: list[str] = []
     # Each open element: its name, and around and article inside it.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     depth_of_link = 0
 
     def close_block() -> None:
@@ -108,10 +113,13 @@ def blocks_of(page: str) -> list[Block]:
         if not tag:
             break
         at = tag.end()
-        name = tag[2].lower() if tag[2] else ""
+        closing, name, attributes = bool(tag[1]), (tag[2] or "").lower(), tag[3]
+        if not name and (broken := re.match(r"<(/?)([a-zA-Z][^\s/>]*)", tag[0])):
+            closing, name, attributes = bool(broken[1]), broken[2].lower(), ""
+            if tag[0][-1] != ">":
+                continue
         if not name:
             continue
-        closing = bool(tag[1])
         if name == "a":
             depth_of_link = 0 if closing else 1
         if name in SKIPPED and not closing:
@@ -119,8 +127,8 @@ def blocks_of(page: str) -> list[Block]:
             stop = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = stop.end() if stop else _after_unclosed(name, page, at)
             continue
-        attributes = tag[3]
-        if name in INLINE and (closing or not attributes or name == "a"):
+        # Within an inline element that is left out, others are followed to find its end.
+        if name in INLINE and stack[-1][0] not in INLINE and (closing or not attributes or name == "a"):
             continue
         if name not in INLINE:
             close_block()
@@ -129,8 +137,10 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if closing:
             for k in range(len(stack) - 1, 0, -1):
+                if name in INLINE and stack[k][0] not in INLINE:
+                    break
                 if stack[k][0] == name:
-                    if len(stack) - k and name in INLINE and stack[k][1] != stack[k - 1][1]:
+                    if stack[k][1] != stack[k - 1][1]:
                         close_block()
                     del stack[k:]
                     break
@@ -138,23 +148,27 @@ def blocks_of(page: str) -> list[Block]:
         _, around, article = stack[-1]
         if attributes:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-            inside = bool(AROUND_NAMES.search(names)) or bool(_HIDDEN.search(attributes))
+            certain = AROUND_NAMES.search(names) or _HIDDEN.search(attributes)
+            inside = 2 if certain else 1 if UNCERTAIN_NAMES.search(names) else 0
             named = bool(ARTICLE_NAMES.search(names)) and not inside
         else:
-            inside = named = False
+            inside, named = 0, False
         if name in INLINE:
-            if inside and not around:
+            if inside == 2 and around < 2:
                 close_block()
-                stack.append((name, True, article))
+                stack.append((name, 2, article))
+            elif stack[-1][0] in INLINE:
+                stack.append((name, around, article))
             continue
         # A header within an article holds its title.
-        inside = inside or (name in AROUND and not (name == "header" and article))
+        if name in AROUND and not (name == "header" and article):
+            inside = 2
         if name == "p" and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
             stack.pop()
             _, around, article = stack[-1]
         if name in ("html", "body"):
-            inside = named = False
-        stack.append((name, around or inside, article or named or name in ("article", "main")))
+            inside, named = 0, False
+        stack.append((name, max(around, inside), article or named or name in ("article", "main")))
     close_block()
     return found
 
@@ -166,49 +180,73 @@ def _after_unclosed(name: str, page: str, at: int) -> int:
 
 
 #: Columns of ``LABELLED`` before the answer: the block's words and percentage of them in links, the same for the
-#: block before and the block after, whether it stands around an article, and whether inside one.
-FEATURES = ("words", "linked", "words before", "linked before", "words after", "linked after", "around", "article")
+#: block before and the block after, the words of the whole run of text that it belongs to, and where it stands.
+FEATURES = (
+    "words", "linked", "words before", "linked before", "words after", "linked after", "run", "around", "article",
+)
 
 #: Blocks labelled by hand, 1 for article text; made up to show what pages have.
 LABELLED = (
     # Navigation, sidebars, adverts and footers that the markup names, also within articles.
-    (1, 100, 0, 0, 1, 100, 1, 0, 0),
-    (4, 100, 3, 100, 5, 100, 1, 0, 0),
-    (12, 0, 1, 100, 9, 0, 1, 0, 0),
-    (60, 0, 5, 100, 80, 0, 1, 0, 0),
-    (35, 5, 120, 0, 2, 100, 1, 1, 0),
-    (8, 0, 45, 0, 50, 0, 1, 1, 0),
-    (90, 2, 40, 0, 30, 0, 1, 1, 0),
-    (20, 0, 70, 0, 0, 0, 1, 0, 0),
+    (1, 100, 0, 0, 1, 100, 0, 2, 0, 0),
+    (4, 100, 3, 100, 5, 100, 0, 2, 0, 0),
+    (12, 0, 1, 100, 9, 0, 21, 2, 0, 0),
+    (60, 0, 5, 100, 80, 0, 140, 2, 0, 0),
+    (35, 5, 120, 0, 2, 100, 155, 2, 1, 0),
+    (8, 0, 45, 0, 50, 0, 103, 2, 1, 0),
+    (90, 2, 40, 0, 30, 0, 160, 2, 1, 0),
+    (20, 0, 70, 0, 0, 0, 90, 2, 0, 0),
     # Titles, paragraphs and lists of articles, short ones and linked ones too.
-    (6, 0, 15, 0, 80, 0, 0, 1, 1),
-    (80, 0, 6, 0, 60, 0, 0, 1, 1),
-    (1, 0, 60, 0, 75, 0, 0, 1, 1),
-    (2, 0, 0, 0, 0, 0, 0, 1, 1),
-    (3, 100, 40, 0, 50, 0, 0, 1, 1),
-    (25, 30, 70, 10, 15, 60, 0, 1, 1),
-    (400, 1, 2, 0, 5, 100, 0, 1, 1),
-    (7, 0, 3, 100, 9, 0, 0, 1, 1),
+    (6, 0, 15, 0, 80, 0, 101, 0, 1, 1),
+    (80, 0, 6, 0, 60, 0, 146, 0, 1, 1),
+    (1, 0, 60, 0, 75, 0, 136, 0, 1, 1),
+    (2, 0, 0, 0, 0, 0, 2, 0, 1, 1),
+    (3, 100, 40, 0, 50, 0, 0, 0, 1, 1),
+    (25, 30, 70, 10, 15, 60, 95, 0, 1, 1),
+    (400, 1, 2, 0, 5, 100, 402, 0, 1, 1),
+    (7, 0, 3, 100, 9, 0, 16, 0, 1, 1),
+    (3, 0, 40, 0, 0, 0, 3, 0, 1, 1),
+    (3, 0, 5, 100, 3, 0, 6, 0, 1, 1),
+    (1, 0, 50, 0, 2, 100, 1, 0, 1, 1),
+    (3, 0, 3, 0, 4, 100, 6, 0, 1, 1),
+    (4, 0, 1, 100, 2, 100, 4, 0, 1, 1),
+    (5, 10, 3, 100, 4, 100, 5, 0, 1, 1),
     # Pages whose markup says nothing: long text with few links is the article's, with its titles.
-    (75, 2, 4, 0, 90, 1, 0, 0, 1),
-    (45, 0, 60, 0, 3, 100, 0, 0, 1),
-    (30, 10, 50, 0, 40, 5, 0, 0, 1),
-    (22, 0, 2, 100, 35, 0, 0, 0, 1),
-    (18, 5, 25, 0, 30, 0, 0, 0, 1),
-    (5, 0, 2, 100, 70, 0, 0, 0, 1),
-    (8, 0, 60, 0, 55, 0, 0, 0, 1),
-    (6, 0, 40, 5, 90, 0, 0, 0, 1),
-    (3, 0, 80, 0, 45, 0, 0, 0, 1),
-    # There, short runs and link lists are not.
-    (1, 100, 1, 100, 1, 100, 0, 0, 0),
-    (2, 100, 60, 0, 2, 100, 0, 0, 0),
-    (10, 80, 4, 100, 12, 75, 0, 0, 0),
-    (40, 90, 5, 100, 3, 100, 0, 0, 0),
-    (30, 70, 90, 0, 4, 100, 0, 0, 0),
-    (4, 0, 3, 100, 2, 100, 0, 0, 0),
-    (5, 0, 2, 0, 3, 0, 0, 0, 0),
-    (7, 0, 3, 100, 4, 0, 0, 0, 0),
-    (6, 20, 5, 0, 0, 0, 0, 0, 0),
+    (75, 2, 4, 0, 90, 1, 169, 0, 0, 1),
+    (45, 0, 60, 0, 3, 100, 105, 0, 0, 1),
+    (30, 10, 50, 0, 40, 5, 120, 0, 0, 1),
+    (22, 0, 2, 100, 35, 0, 57, 0, 0, 1),
+    (18, 5, 25, 0, 30, 0, 73, 0, 0, 1),
+    (5, 0, 2, 100, 70, 0, 75, 0, 0, 1),
+    (8, 0, 60, 0, 55, 0, 123, 0, 0, 1),
+    (6, 0, 40, 5, 90, 0, 136, 0, 0, 1),
+    (3, 0, 80, 0, 45, 0, 128, 0, 0, 1),
+    # Short articles, and short ends of long ones.
+    (2, 0, 0, 0, 3, 0, 9, 0, 0, 1),
+    (3, 0, 2, 0, 4, 0, 9, 0, 0, 1),
+    (4, 0, 3, 0, 0, 0, 9, 0, 0, 1),
+    (5, 0, 4, 100, 12, 0, 27, 0, 0, 1),
+    (10, 0, 12, 0, 0, 0, 27, 0, 0, 1),
+    (3, 0, 60, 0, 2, 100, 63, 0, 0, 1),
+    (9, 0, 3, 100, 2, 100, 9, 0, 0, 1),
+    # Sections whose name could also be that of a search box or of buttons to share, and such boxes.
+    (2, 0, 30, 0, 40, 0, 42, 1, 1, 1),
+    (40, 0, 2, 0, 0, 0, 42, 1, 1, 1),
+    (8, 0, 50, 0, 0, 0, 8, 1, 1, 1),
+    (2, 0, 60, 0, 0, 0, 2, 1, 1, 0),
+    (3, 100, 80, 0, 3, 100, 0, 1, 1, 0),
+    (1, 0, 3, 100, 40, 0, 1, 1, 0, 0),
+    (4, 100, 3, 100, 40, 0, 0, 1, 0, 0),
+    # Elsewhere, single short lines and link lists are not.
+    (1, 100, 1, 100, 1, 100, 0, 0, 0, 0),
+    (2, 100, 60, 0, 2, 100, 0, 0, 0, 0),
+    (10, 80, 4, 100, 12, 75, 0, 0, 0, 0),
+    (40, 90, 5, 100, 3, 100, 0, 0, 0, 0),
+    (30, 70, 90, 0, 4, 100, 0, 0, 0, 0),
+    (4, 0, 3, 100, 2, 100, 4, 0, 0, 0),
+    (2, 0, 1, 0, 1, 0, 4, 0, 0, 0),
+    (3, 0, 3, 100, 2, 0, 5, 0, 0, 0),
+    (5, 20, 3, 100, 0, 0, 5, 0, 0, 0),
 )
 
 
@@ -261,10 +299,14 @@ def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by one space; empty for NULL and for pages without one."""
     found = blocks_of(page or "")
     sizes = [(0, 0.0), *((b.words, 100 * min(1, b.linked / b.words)) for b in found), (0, 0.0)]
+    runs: list[int] = []
+    for (linked, _), group in groupby(zip(found, sizes[1:-1], strict=True), lambda x: (x[1][1] >= 50, x[0].around)):
+        words = [size for _, (size, _) in group]
+        runs += [0 if linked else sum(words)] * len(words)
     return " ".join(
         b.text
-        for k, b in enumerate(found, 1)
-        if is_article((*sizes[k], *sizes[k - 1], *sizes[k + 1], b.around, b.article))
+        for k, (b, run) in enumerate(zip(found, runs, strict=True), 1)
+        if is_article((*sizes[k], *sizes[k - 1], *sizes[k + 1], run, b.around, b.article))
     )
 
 

@@ -196,17 +196,14 @@ BLOCK = 1024
 
 
 def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> DataFrame:
-    """Pairs from different components that share a bucket and whose sizes and signatures are close.
+    """Pairs from different components that share a bucket and can be similar enough.
 
     A bucket of ``n`` members is dealt over pairs of blocks, so that no group
-    holds more than two blocks. The estimate may be four standard deviations
-    short of the limit; bit maps then rule out most pairs that fall short of it
-    for certain, so that groups of merely related texts leave few pairs to
-    compare in full. ``nearest_only``: of each member, just the closest
-    partner.
+    holds more than two blocks. Sizes and bit maps rule out only pairs that fall
+    short of the limit for certain, yet most of these, so that groups of merely
+    related texts leave few pairs to compare in full. ``nearest_only``: of each
+    member, just the partner with the closest signature.
     """
-    share = linking.percent / 100
-    least = share - 4 * (share * (1 - share) / linking.slots) ** 0.5
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_numpy()
@@ -222,12 +219,10 @@ def _open_pairs(members: DataFrame, linking: Linking, nearest_only: bool) -> Dat
             rest = others[parts[others] != parts[r]]
             smaller, larger = np.minimum(sizes[rest], sizes[r]), np.maximum(sizes[rest], sizes[r])
             rest = rest[100 * smaller >= linking.percent * larger]
-            same = (slots[rest] == slots[r]).mean(axis=1)
-            rest, same = rest[same >= least], same[same >= least]
             common = most_common(maps, crowded, r, rest)
-            close = (100 + linking.percent) * common >= linking.percent * (sizes[rest] + sizes[r])
-            rest, same = rest[close], same[close]
+            rest = rest[(100 + linking.percent) * common >= linking.percent * (sizes[rest] + sizes[r])]
             if nearest_only:
+                same = (slots[rest] == slots[r]).mean(axis=1)
                 rest = rest[np.lexsort((ids[rest], -same))[:1]]
             found += [(min(ids[r], ids[o]), max(ids[r], ids[o])) for o in rest]
         found = np.array(sorted(set(found)), dtype=np.int64).reshape(-1, 2)
@@ -268,8 +263,8 @@ def near_duplicates(
     Texts with one set are compared once. Of those that share a bucket with
     others, each is first checked against the bucket leader that it meets most
     often, which joins most groups; then every remaining pair of a bucket whose
-    ends are still in different components is compared by signature, and by
-    full sets if that is close. So no link between components is left out, and
+    ends are still in different components is compared by size and bit map, and
+    by full sets unless these rule it out. So no link between components is left out, and
     a group of copies never becomes all its pairs.
 
     A NULL text and one without words have no shingles and are kept. A text
