@@ -60,10 +60,11 @@ def repeated_edges(docs: DataFrame, words: int) -> DataFrame:
                 ids = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), np.diff(first))
                 (edges, owners), new, later = _later(hashes, ids)
                 rows = []
-                cuts = np.searchsorted(edges[new] >> np.uint64(32), [-(-(k << 32) // ranges) for k in range(ranges + 1)])
-                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                    if a < b:
-                        rows.append((k, False, _packed(edges[new][a:b]), _packed(owners[new][a:b])))
+                own, of_own = edges[new], owners[new]
+                within = (((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(within, prepend=-1, append=-1)) if len(own) else []
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    rows.append((int(within[a]), False, _packed(own[a:b]), _packed(of_own[a:b])))
                 if later.any():
                     spread = ranges + int(edges[0] % np.uint64(ranges))
                     rows.append((spread, True, _packed(edges[later]), _packed(owners[later])))
