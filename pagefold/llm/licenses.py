@@ -1,9 +1,9 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Each line of a text is a paragraph; long ones are read in overlapping passages,
-so that a notice counts the same wherever it stands. A sparse logistic regression over single
-words and word pairs tells licence notices from other text; one more for each
-licence family says which it is. Its probability is calibrated on held-out
+Each line of a text is a paragraph, read in overlapping passages, so that a
+notice counts the same wherever it stands. Every passage is scored: a sparse
+logistic regression over single words and word pairs tells licence notices from
+other text; one more for each licence family says which it is. Its probability is calibrated on held-out
 notices, also of licences that no family covers, and a prediction counts only
 if the paragraph has the words of one of the family's templates.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,18 +31,21 @@ FAMILY_PLACES = 1 << 12
 FAMILIES: dict[str, tuple[str, ...]] = {
     "agpl": ("GNU Affero General Public License", "AGPL"),
     "apache": ("Apache License", "Apache Software License"),
-    "bsd": ("BSD License", "3-Clause BSD License", "2-Clause BSD License"),
+    "bsd": ("BSD License", "3-Clause BSD License", "2-Clause BSD License", "BSD"),
     "cc-by": ("CC BY", "CC-BY", "Creative Commons Attribution License", "Creative Commons Attribution International"),
     "cc-by-nc": ("CC BY-NC", "CC-BY-NC", "Creative Commons Attribution-NonCommercial License"),
     "cc-by-sa": ("CC BY-SA", "CC-BY-SA", "Creative Commons Attribution-ShareAlike License"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL"),
     "lgpl": ("GNU Lesser General Public License", "LGPL"),
-    "mit": ("MIT License",),
+    "mit": ("MIT License", "MIT"),
     "mpl": ("Mozilla Public License", "MPL"),
     "public-domain": ("public domain", "CC0", "Unlicense"),
     "proprietary": ("All rights reserved",),
 }
 
+#: Names that mean a licence only where the notice speaks of one.
+SHORT_NAMES = ("BSD", "MIT")
+
 #: Parts of sentences that only one family's texts have, for texts that don't name themselves.
 SENTENCES: dict[str, tuple[str, ...]] = {
     "agpl": ("interacting with it remotely through a computer network",),
@@ -90,35 +93,25 @@ NOTICES = (
     "Published under the {} by its authors.",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "{}-licensed code.",
     "Copyright (c) 2020 the authors. {}.",
     "{}.",
     "{}",
 )
-VERSIONS = ("", " 2.0", " 3.0", " 4.0", ", version 2", ", version 3", ", Version 2.0", " v3 or later")
+VERSIONS = ("", " 2.0", " 3.0", " 4.0", ", version 2", ", version 3", ", Version 2.0", " v3 or later", "v3", "v2.1")
 
 #: Licences of no family, for notices that must stay unknown.
 OTHERS = (
     "Artistic License", "Boost Software License", "Eclipse Public License", "ISC License", "Open Font License",
     "Python Software Foundation License", "SIL License", "Sleepycat License", "W3C Software Notice", "Zlib License",
-)
-
-#: What most notices have somewhere.
-STEMS = (
-    "licen",
-    "copyright",
-    "reserved",
-    "public domain",
-    "apache",
-    "gnu",
-    "gpl",
-    "bsd",
-    "mpl",
-    "spdx",
-    "mozilla",
-    "creative commons",
-    "cc0",
-    "cc by",
-    "notice",
+)
+
+#: Permissions in words of their own, which belong to no family either.
+GRANTS = (
+    "You may copy, change and share this text",
+    "You are free to use, copy and distribute this document",
+    "Permission to use, copy, modify, and distribute this software",
+    "May be reproduced without the permission of the authors",
 )
 
 #: Text that has words of notices but is none; made up.
@@ -131,9 +124,10 @@ ORDINARY = (
     "By and by, all the terms of this work are distributed.",
     "The Apache people lived in the south west.",
     "He studied at MIT and published under his own name.",
+    "Researchers at MIT released a study.",
+    "You may change trains and share a taxi.",
 )
 
-
 #: Penalty on squared weights; features are shares of a paragraph, so weights are large.
 RIDGE = 0.003
 
@@ -150,30 +144,32 @@ class Classifier:
     scale: tuple[float, float]
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), "[^a-z0-9]+")
+#: Where a word begins inside a text; a version such as the v3 of GPLv3 is a word of its own.
+BEGINS = "(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])|(?<=[A-Za-z])(?=[vV][0-9])"
 
 
-def _told(text: Column) -> Column:
-    """Whether the text has a telling word, whatever its case."""
-    return reduce(or_, (F.lower(text).contains(word) for word in TELLING))
+def _words(text: Column) -> Column:
+    """Runs of ASCII letters and digits in lower case, cut as at ``BEGINS``; one empty word if there are none."""
+    spaced = F.regexp_replace(text, "[^A-Za-z0-9]+|(?<=[A-Za-z])(?=[vV][0-9])", " ")
+    return F.split(F.trim(F.lower(spaced)), " ")
 
 
 def _place(words: Column) -> Column:
     return F.pmod(F.xxhash64(words), F.lit(PLACES)).cast("int")
 
 
-def _places(text: Column) -> Column:
-    """Places of a paragraph's words and word pairs in the weight tables."""
-    return F.aggregate(
-        _words(text),
-        F.struct(F.lit("").alias("last"), F.array().cast("array<int>").alias("places")),
-        lambda seen, w: F.struct(
-            w.alias("last"),
-            F.concat(seen["places"], F.array(_place(w), _place(F.concat_ws(" ", seen["last"], w)))).alias("places"),
-        ),
-        lambda seen: seen["places"],
-    )
+def _pair(words: Column, word: Column, k: Column) -> Column:
+    """``word``, number ``k`` of ``words``, after the one before it."""
+    return F.concat_ws(" ", F.coalesce(F.get(words, k - 1), F.lit("")), word)
+
+
+def _places(words: Column) -> Column:
+    """Places in the weight tables of each word, and of its pair with the word before it."""
+
+    def both(word: Column, k: Column) -> Column:
+        return F.array(_place(word), _place(_pair(words, word, k)))
+
+    return F.flatten(F.transform(words, both))
 
 
 def _table(weights: np.ndarray) -> Column:
@@ -181,22 +177,15 @@ def _table(weights: np.ndarray) -> Column:
     return F.from_json(F.lit("[" + ",".join(f"{w:.5g}" for w in weights) + "]"), "array<double>")
 
 
-def _notice_score(text: Column, model: tuple[float, np.ndarray]) -> Column:
-    """The weights of a paragraph's words and word pairs by their shares, in one pass over the words."""
-    bias, weights = model
-    table, zero = _table(weights), F.lit(0.0)
-    return F.aggregate(
-        _words(text),
-        F.struct(F.lit("").alias("last"), zero.alias("total"), zero.alias("n")),
-        lambda seen, w: F.struct(
-            w.alias("last"),
-            (seen["total"] + F.get(table, _place(w)) + F.get(table, _place(F.concat_ws(" ", seen["last"], w)))).alias(
-                "total"
-            ),
-            (seen["n"] + 2).alias("n"),
-        ),
-        lambda seen: F.lit(bias) + seen["total"] / F.least(seen["n"], F.lit(float(MOST_SHARES))),
-    )
+def _word_weights(words: Column, weights: np.ndarray) -> Column:
+    """The weight of each word together with that of its pair with the word before it; none for a word said again."""
+    table = _table(weights)
+
+    def weight(word: Column, k: Column) -> Column:
+        own = F.get(table, _place(word)) + F.get(table, _place(_pair(words, word, k)))
+        return F.when(F.get(words, k - 1) == word, 0.0).otherwise(own)
+
+    return F.transform(words, weight)
 
 
 def _family_score(places: Column, model: tuple[float, np.ndarray]) -> Column:
@@ -214,44 +203,40 @@ def _examples() -> list[tuple[str, str, bool]]:
         (family, notice.format(name + version), notice == "{}")
         for family, name in named
         for k, notice in enumerate(NOTICES)
+        if name not in SHORT_NAMES or "icense" in notice
         for version in (("",) if family == "proprietary" else VERSIONS[k % 2 :: 2])
     ]
     rows += [
         (family, around.format(part), True) for family, parts in SENTENCES.items() for part in parts for around in SURROUNDINGS
     ]
+    rows += [("unknown", around.format(part), True) for part in GRANTS for around in SURROUNDINGS]
     return rows + [("", text, False) for text in ORDINARY]
 
 
-def _telling() -> tuple[str, ...]:
-    """The stems, and the longest word of every training notice that has none of them."""
-    telling = list(STEMS)
-    for family, text, _ in _examples():
-        if family and not any(word in text.lower() for word in telling):
-            telling.append(max(text.lower().replace(",", " ").replace(".", " ").split(), key=len))
-    return tuple(telling)
-
-
-#: What every training notice has somewhere; text without it is not scored.
-TELLING = _telling()
-
-
 def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifier:
     """Fit the classifier on notices built from the tables above and on ordinary paragraphs.
 
-    These are one line each of the ``background`` documents whose ids hash
-    lowest, without those that have a telling word.
+    These are one passage each of the ``background`` documents whose ids hash
+    lowest, without those that have all words of a template.
     """
-    lines, order = F.split("text", "\n"), F.xxhash64("doc_id")
+    templates = sum([*FAMILIES.values(), *SENTENCES.values()], OTHERS + GRANTS)
+    order = F.xxhash64("doc_id", "text")
+    share = min(1.0, 2 * background / max(docs.count(), 1))  # so that no task sorts the corpus
+    line = F.get(F.split("text", "\n"), F.pmod(order, F.size(F.split("text", "\n"))).cast("int"))
+    begin = F.pmod(F.shiftright("order", 16), F.greatest(F.size("words") - PASSAGE, F.lit(0)) + 1).cast("int")
     sample = (
         docs.where("text IS NOT NULL")
-        .select(F.lit("").alias("family"), F.get(lines, F.pmod(order, F.size(lines)).cast("int")).alias("text"), order.alias("order"))
-        .orderBy("order", "text")
+        .where(F.pmod(order, F.lit(1 << 32)) <= int(share * (1 << 32)))
+        .select(order.alias("order"), _words(line).alias("words"))
+        .orderBy("order")
         .limit(background)
-        .select("family", "text", F.lit(False).alias("name_only"))
-        .where(~_told(F.col("text")))
+        .select(F.slice("words", begin + 1, PASSAGE).alias("words"))
+        .where(_template_share(F.col("words"), templates) < 1)
+        .select(F.lit("").alias("family"), F.lit(False).alias("name_only"), "words")
     )
-    examples = docs.sparkSession.createDataFrame(_examples(), "family string, text string, name_only boolean").union(sample)
-    rows = examples.select("family", "name_only", _places(F.col("text")).alias("places")).collect()
+    examples = docs.sparkSession.createDataFrame(_examples(), "family string, text string, name_only boolean")
+    examples = examples.select("family", "name_only", _words(F.col("text")).alias("words")).union(sample)
+    rows = examples.select("family", "name_only", _places(F.col("words")).alias("places")).collect()
     rows.sort(key=lambda r: (r["family"], r["places"]))
     family = np.array([r["family"] for r in rows])
     is_notice = family != ""
@@ -289,9 +274,9 @@ def train(docs: DataFrame, background: int = 4_000, folds: int = 4) -> Classifie
     return Classifier(notice, families, (float(bias), float(slope)))
 
 
-def _template_share(words: Column, family: str) -> Column:
+def _template_share(words: Column, templates: tuple[str, ...]) -> Column:
     """The largest share of a template's words that the paragraph has."""
-    parts = [sorted(set("".join(c if c.isalnum() else " " for c in name.lower()).split())) for name in FAMILIES[family] + SENTENCES[family]]
+    parts = [sorted(set("".join(c if c.isalnum() else " " for c in text.lower()).split())) for text in templates]
     shares = [F.size(F.array_intersect(words, F.array(*map(F.lit, p)))) / F.lit(len(p)) for p in parts]
     return F.greatest(*shares, F.lit(0.0))
 
@@ -304,39 +289,46 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
     than all that overlap it; such a line can have several. The family is
     ``unknown`` where the calibrated probability is below one half or no
     template is met in full. NULL and empty texts have no notices; equal rows
-    are searched one by one. ``classifier`` is trained on ``docs`` if absent.
+    are searched one by one. An empty table has no notices. ``classifier`` is
+    trained on ``docs`` if absent.
     """
     model = classifier or train(docs)
-    told = docs.where(_told(F.col("text")))
-    lines = told.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(_told(F.col("line")))
-    parts = F.split(F.trim("line"), r"\s+")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("parts") - PASSAGE, F.lit(0)) + (STEP - 1), F.lit(STEP))
+    bias, weights = model.notice
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE, F.lit(0)) + (STEP - 1), F.lit(STEP))
 
-    def passage(start: Column) -> Column:
-        part = F.concat_ws(" ", F.slice("parts", start + 1, PASSAGE))
-        return F.when(F.size("parts") <= PASSAGE, F.col("line")).otherwise(part)
+    def score(start: Column) -> Column:
+        own = F.slice("weights", start + 1, PASSAGE)
+        total = F.aggregate(own, F.lit(0.0), lambda total, weight: total + weight)
+        return F.lit(bias) + total / F.least(2 * F.size(own), F.lit(MOST_SHARES))
 
     def highest(k: Column) -> Column:
         """Whether passage ``k`` is a notice, and no passage that overlaps it scores higher."""
-        score = F.get("scores", k)
+        own = F.get("scores", k)
         near = range(1, PASSAGE // STEP)
-        before = [F.coalesce(F.get("scores", k - j), F.lit(0.0)) < score for j in near]
-        after = [F.coalesce(F.get("scores", k + j), F.lit(0.0)) <= score for j in near]
-        return reduce(and_, before + after, score > 0)
+        before = [F.coalesce(F.get("scores", k - j), F.lit(0.0)) < own for j in near]
+        after = [F.coalesce(F.get("scores", k + j), F.lit(0.0)) <= own for j in near]
+        return reduce(and_, before + after, own > 0)
 
     scored = (
-        lines.withColumn("parts", parts)
-        .withColumn("passages", F.transform(starts, passage))
-        .withColumn("scores", F.transform("passages", lambda p: F.when(_told(p), _notice_score(p, model.notice))))
+        lines.withColumn("words", _words(F.col("line")))
+        .withColumn("weights", _word_weights(F.col("words"), weights))
+        .withColumn("scores", F.transform(starts, score))
+    )  # a filter here would move below these columns and repeat their work for every word
+    peaks = F.filter(F.sequence(F.lit(0), F.size("scores") - 1), highest)
+    parts = F.split(F.regexp_replace("line", "^[^A-Za-z0-9]+", ""), BEGINS)  # the words as written, with what follows them
+    passage = F.trim(F.array_join(F.slice(parts, F.col("peak") * STEP + 1, PASSAGE), ""))
+    words = (
+        scored.select("doc_id", "paragraph", "line", "words", F.explode(peaks).alias("peak"))
+        .withColumn("notice", F.when(F.size("words") <= PASSAGE, F.col("line")).otherwise(passage))
+        .withColumn("words", F.slice("words", F.col("peak") * STEP + 1, PASSAGE))
+        .withColumn("places", _places(F.col("words")))
     )
-    peaks = F.transform("passages", lambda p, k: F.when(highest(k), p))
-    found = scored.select("doc_id", "paragraph", F.explode(F.filter(peaks, F.isnotnull)).alias("notice"))
-    words = found.withColumn("words", _words(F.col("notice"))).withColumn("places", _places(F.col("notice")))
     scores = [
         F.struct(
             _family_score(F.col("places"), weights).alias("score"),
             F.lit(name).alias("family"),
-            _template_share(F.col("words"), name).alias("template_share"),
+            _template_share(F.col("words"), FAMILIES[name] + SENTENCES[name]).alias("template_share"),
         )
         for name, weights in model.families.items()
     ]
