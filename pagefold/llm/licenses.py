@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -298,9 +298,9 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE, F.lit(0)) + (STEP - 1), F.lit(STEP))
 
     def score(start: Column) -> Column:
-        own = F.slice("weights", start + 1, PASSAGE)
-        total = F.aggregate(own, F.lit(0.0), lambda total, weight: total + weight)
-        return F.lit(bias) + total / F.least(2 * F.size(own), F.lit(MOST_SHARES))
+        # Reads single weights, as a slice would copy the whole line's for every passage.
+        total = reduce(add, (F.coalesce(F.get("weights", start + k), F.lit(0.0)) for k in range(PASSAGE)))
+        return F.lit(bias) + total / F.least(2 * (F.size("weights") - start), F.lit(MOST_SHARES))
 
     def highest(k: Column) -> Column:
         """Whether passage ``k`` is a notice, and no passage that overlaps it scores higher."""
@@ -314,12 +314,15 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
         lines.withColumn("words", _words(F.col("line")))
         .withColumn("weights", _word_weights(F.col("words"), weights))
         .withColumn("scores", F.transform(starts, score))
-    )  # a filter here would move below these columns and repeat their work for every word
+    )
     peaks = F.filter(F.sequence(F.lit(0), F.size("scores") - 1), highest)
     parts = F.split(F.regexp_replace("line", "^[^A-Za-z0-9]+", ""), BEGINS)  # the words as written, with what follows them
     passage = F.trim(F.array_join(F.slice(parts, F.col("peak") * STEP + 1, PASSAGE), ""))
     words = (
-        scored.select("doc_id", "paragraph", "line", "words", F.explode(peaks).alias("peak"))
+        # Spark would move a filter on the scores, also the one that explode implies, below
+        # these columns and split the line again for every word.
+        scored.select("doc_id", "paragraph", "line", "words", F.explode_outer(peaks).alias("peak"))
+        .where("peak IS NOT NULL")
         .withColumn("notice", F.when(F.size("words") <= PASSAGE, F.col("line")).otherwise(passage))
         .withColumn("words", F.slice("words", F.col("peak") * STEP + 1, PASSAGE))
         .withColumn("places", _places(F.col("words")))
