@@ -154,20 +154,19 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.lower(spaced)), " ")
 
 
-def _place(words: Column) -> Column:
-    return F.pmod(F.xxhash64(words), F.lit(PLACES)).cast("int")
+def _place(*words: Column) -> Column:
+    return F.xxhash64(*words).bitwiseAND(F.lit(PLACES - 1)).cast("int")
 
 
-def _pair(words: Column, word: Column, k: Column) -> Column:
-    """``word``, number ``k`` of ``words``, after the one before it."""
-    return F.concat_ws(" ", F.coalesce(F.get(words, k - 1), F.lit("")), word)
+def _before(words: Column, k: Column) -> Column:
+    return F.coalesce(F.get(words, k - 1), F.lit(""))
 
 
 def _places(words: Column) -> Column:
     """Places in the weight tables of each word, and of its pair with the word before it."""
 
     def both(word: Column, k: Column) -> Column:
-        return F.array(_place(word), _place(_pair(words, word, k)))
+        return F.array(_place(word), _place(_before(words, k), word))
 
     return F.flatten(F.transform(words, both))
 
@@ -182,7 +181,7 @@ def _word_weights(words: Column, weights: np.ndarray) -> Column:
     table = _table(weights)
 
     def weight(word: Column, k: Column) -> Column:
-        own = F.get(table, _place(word)) + F.get(table, _place(_pair(words, word, k)))
+        own = F.get(table, _place(word)) + F.get(table, _place(_before(words, k), word))
         return F.when(F.get(words, k - 1) == word, 0.0).otherwise(own)
 
     return F.transform(words, weight)
