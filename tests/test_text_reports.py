@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pagefold.functions import wikitext as W
 from pagefold.operators.graph import follow, page_rank
+from pagefold.operators.matching import best_matches
 from pagefold.plans import text_reports as R
 
 from oracle import assert_same, duck
@@ -85,3 +87,29 @@ def test_infoboxes_that_open_close_repeat_or_never_end(spark):
 
 def test_words_are_runs_of_letters(spark):
     assert _read(spark, "Été-1a_B Ξιλα's", W.letter_words) == ["été", "a", "b", "ξιλα", "s"]
+
+
+def test_page_search_over_several_parts_of_the_index(spark, small, monkeypatch):
+    monkeypatch.setattr(R, "PART_ROWS", 5_000)
+    assert_same(R.page_search(spark, small), duck(small, R.PAGE_SEARCH_SQL))
+
+
+def test_best_matches_passes_on_only_the_best_pages():
+    # 1,000 pages have the common word 7, and page 900 the rare word 8 as well; nothing has word 9.
+    index = pa.table(
+        {
+            "word_no": [7] * 1000 + [8],
+            "id": [*range(1000), 900],
+            "weight": [0.5] * 1000 + [3.0],
+        }
+    )
+    asked = pa.table({"search": [1, 2, 1, 3], "wanted": [7, 7, 8, 9]})
+    got = best_matches(3)(asked, index).to_pylist()
+    assert [(r["search"], r["id"], r["score"]) for r in got] == [
+        (1, 900, 3.5),
+        (1, 0, 0.5),
+        (1, 1, 0.5),
+        (2, 0, 0.5),
+        (2, 1, 0.5),
+        (2, 2, 0.5),
+    ]
