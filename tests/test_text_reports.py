@@ -113,3 +113,15 @@ def test_best_matches_passes_on_only_the_best_pages():
         (2, 1, 0.5),
         (2, 2, 0.5),
     ]
+
+
+def test_rows_of_frequent_words_are_not_shuffled(spark):
+    rows = [(k, 2, word, 1) for k in range(200) for word in ("common", f"rare{k // 2}")]
+    counted = spark.createDataFrame(rows, "id bigint, length int, word string, count bigint")
+    vocabulary = R._vocabulary(counted)
+    found = R._with_frequency(counted, vocabulary, 200)
+    assert {(r["id"], r["word"], r["df"]) for r in found.collect()} == {(k, w, 200 if w == "common" else 2) for k, _, w, _ in rows}
+    assert found.count() == len(rows)
+    frequent = R._with_frequency(counted, vocabulary, 200).where("word = 'common'")
+    plan = frequent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan.split("Union")[1].split("LeftAnti")[0]
