@@ -69,6 +69,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     scaled to sum to 1 in the end. Repeated links count once; links from a page
     to itself don't count. Each job takes ``steps`` steps over one shuffle of
     the graph, until all of them change ranks by less than ``tolerance`` in sum.
+
+    What all pages hold together is known from what enters and leaves the graph.
+    Each job begins by scaling the ranks to it, as steps alone would close in on
+    it slowly: an error that all pages share shrinks only by ``damping`` a step.
     """
     outgoing = stored(
         links.where("from_id != to_id")
@@ -79,24 +83,30 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         "link-graph",
     )
     n = nodes.count()
-    received, change = None, float("inf")
-    while n and change > tolerance:
-        # What a page receives; without links to it that is nothing, and it has no row.
-        now = outgoing.select("id", F.lit(0.0).alias("received")) if received is None else received
-        before = now
+    if not n:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    linking = outgoing.count()
+    # What a page receives; without links to it that is nothing, and it has no row.
+    received = outgoing.select("id", F.lit(0.0).alias("received"))
+    total, passed_on, change = n, linking, float("inf")
+    while change > tolerance:
+        now, scale = received, n / (total - damping * passed_on)
         for _ in range(steps):
-            passed = F.lit(damping) * (1 + F.coalesce("received", F.lit(0.0))) / F.size("targets")
+            passed = F.lit(damping * scale) * (1 + F.coalesce("received", F.lit(0.0))) / F.size("targets")
             now = (
                 outgoing.join(now, "id", "left")
                 .select(F.explode("targets").alias("id"), passed.alias("part"))
                 .groupBy("id")
                 .agg(F.sum("part").alias("received"))
             )
-        received = stored(now, "page-rank")
-        earlier = before.withColumnRenamed("received", "earlier")
-        difference = F.abs(F.coalesce("received", F.lit(0.0)) - F.coalesce("earlier", F.lit(0.0)))
-        change = (received.join(earlier, "id", "full").agg(F.sum(difference)).first()[0] or 0.0) / n
-    if not n:
-        return nodes.select("id", F.lit(0.0).alias("rank"))
-    total = n + (received.agg(F.sum("received")).first()[0] or 0.0)
+            scale = 1.0
+        earlier, received = received.withColumnRenamed("received", "earlier"), stored(now, "page-rank")
+        value, before = F.coalesce("received", F.lit(0.0)), F.coalesce("earlier", F.lit(0.0))
+        sums = (
+            received.join(earlier, "id", "full")
+            .join(outgoing.select("id", F.lit(True).alias("links")), "id", "left")
+            .agg(F.sum(F.abs(value - before)), F.sum(value), F.sum(F.when(F.col("links"), value)))
+            .first()
+        )
+        change, total, passed_on = (sums[0] or 0.0) / n, n + (sums[1] or 0.0), linking + (sums[2] or 0.0)
     return nodes.select("id").join(received, "id", "left").select("id", ((1 + F.coalesce("received", F.lit(0.0))) / total).alias("rank"))

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagefold.functions import wikitext as W
+from pagefold.operators import graph
 from pagefold.operators.graph import follow, page_rank
 from pagefold.operators.matching import best_matches
 from pagefold.plans import text_reports as R
+from pagefold.sources.tables import stored
 
 from oracle import assert_same, duck
 
@@ -59,6 +61,17 @@ def test_page_rank_of_small_graphs(spark, links):
     assert page_rank(nodes.limit(0), spark.createDataFrame(links, "from_id bigint, to_id bigint")).count() == 0
 
 
+def test_ranks_of_well_linked_pages_settle_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, job: rounds.append(job) or stored(df, job))
+    links = {(k, (k * m + m) % 101) for k in range(100) for m in (2, 3, 5, 7, 11)}
+    nodes = spark.createDataFrame([(k,) for k in range(101)], "id bigint")
+    got = page_rank(nodes, spark.createDataFrame(list(links), "from_id bigint, to_id bigint"))
+    want = _dense_ranks(list(range(101)), {(a, b) for a, b in links if a != b})
+    assert {r["id"]: r["rank"] for r in got.collect()} == pytest.approx(want, abs=1e-9)
+    assert rounds.count("page-rank") <= 12
+
+
 def test_chains_are_followed_and_loops_left_out(spark):
     steps = {f"c{k}": f"c{k + 1}" for k in range(37)}
     steps |= {"x": "y", "y": "z", "z": "x", "into": "x", "self": "self", "short": "end", "nowhere": None, "far": "nowhere"}
